@@ -37,122 +37,159 @@ def dedupe_requests(raw: DataFrame, key: str = "request_id") -> DataFrame:
     return raw.dropDuplicates([key])
 
 
-def _document_shape(body: Column) -> tuple[Column, Column, Column]:
-    """(top-level object map, malformed flag, duplicate-key flag) of a body.
-
-    The body is parsed inside ``[body,0]``: a lone object followed by the
-    sentinel proves the text is exactly one JSON value with nothing after it.
-    The variant parser refuses exactly repeated keys, so a body it refuses is
-    checked again with the JSON reader to tell repeated keys (a bad value)
-    from broken text.
+def _lower_keys(m: Column) -> Column:
+    """The object map with lower-case keys; null when two keys collide."""
+    return F.when(~_flag(jv.has_case_collision(m)), F.transform_keys(m, lambda k, _v: F.lower(k)))
+
+
+def _stage_lines(items: Column) -> Column:
+    """Submitted lines (variants) to typed lines, in a few flat passes.
+
+    Each pass only reads fields of the previous pass's structs, so no JSON
+    value is decoded twice.
     """
-    wrapped = F.concat(F.lit("["), body, F.lit(",0]"))
-    items = F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>")
-    sentinel_ok = (F.size(items) == 2) & (F.schema_of_variant(F.get(items, 1)) == "BIGINT") & (
-        F.try_variant_get(F.get(items, 1), "$", "int") == 0
-    )
-    top = F.when(_flag(sentinel_ok), jv.object_map(F.get(items, 0)))
-    texts = F.from_json(wrapped, "array<string>")
-    repeated_keys = (
-        items.isNull()
-        & (F.size(texts) == 2)
-        & (F.get(texts, 1) == "0")
-        & F.startswith(F.ltrim(F.get(texts, 0)), F.lit("{"))
+    raw = F.transform(
+        items,
+        lambda e: F.struct(jv.is_json_null(e).alias("n"), jv.object_map(e).alias("om")),
     )
-    malformed = top.isNull() & ~_flag(repeated_keys)
-    return top, malformed, _flag(repeated_keys)
-
-
-def _read_product(pv: Column) -> tuple[Column, Column]:
-    """Product variant -> (product struct or null, bad flag)."""
-    absent_or_null = jv.is_json_null(pv)
-    pm = jv.object_map(pv)
-    pid, pid_bad = jv.read_guid(jv.field(pm, "id"))
-    name, name_bad = jv.read_text(jv.field(pm, "name"))
-    price, price_bad = jv.read_money(jv.field(pm, "price"), "decimal(18,2)")
-    product = F.when(
-        ~absent_or_null,
-        F.struct(
-            F.coalesce(pid, F.lit(ZERO_GUID)).alias("id"),
-            name.alias("name"),
-            F.coalesce(price, F.lit(0).cast(LINE_MONEY)).alias("price"),
+    keyed = F.transform(
+        raw,
+        lambda x: F.struct(
+            x["n"].alias("n"),
+            (~x["n"] & (x["om"].isNull() | _flag(jv.has_case_collision(x["om"])))).alias("bad"),
+            _lower_keys(x["om"]).alias("lm"),
         ),
     )
-    bad = ~absent_or_null & (
-        pm.isNull() | _flag(jv.has_case_collision(pm)) | _flag(pid_bad) | _flag(name_bad) | _flag(price_bad)
+    fields = F.transform(
+        keyed,
+        lambda x: F.struct(
+            x["n"].alias("n"),
+            x["bad"].alias("bad"),
+            F.try_element_at(x["lm"], F.lit("id")).alias("vid"),
+            F.try_element_at(x["lm"], F.lit("price")).alias("vprice"),
+            F.try_element_at(x["lm"], F.lit("quantity")).alias("vqty"),
+            F.try_element_at(x["lm"], F.lit("product")).alias("vprod"),
+        ),
     )
-    return product, bad
-
-
-def _read_line(e: Column) -> Column:
-    """Line variant -> struct(line, is_null, bad)."""
-    is_null = jv.is_json_null(e)
-    lm = jv.object_map(e)
-    lid, lid_bad = jv.read_guid(jv.field(lm, "id"))
-    price, price_bad = jv.read_money(jv.field(lm, "price"), "decimal(18,2)")
-    qty, qty_bad = jv.read_int(jv.field(lm, "quantity"))
-    product, product_bad = _read_product(jv.field(lm, "product"))
-    line = F.when(
-        ~is_null,
-        F.struct(
+
+    def typed(x):
+        lid, lid_bad = jv.read_guid(x["vid"])
+        price, price_bad = jv.read_money(x["vprice"], "decimal(18,2)")
+        qty, qty_bad = jv.read_int(x["vqty"])
+        prod_null = jv.is_json_null(x["vprod"])
+        pm = jv.object_map(x["vprod"])
+        return F.struct(
+            x["n"].alias("n"),
+            (x["bad"] | _flag(lid_bad) | _flag(price_bad) | _flag(qty_bad)).alias("bad"),
             F.coalesce(lid, F.lit(ZERO_GUID)).alias("id"),
             F.coalesce(price, F.lit(0).cast(LINE_MONEY)).alias("price"),
             F.coalesce(qty, F.lit(0)).alias("quantity"),
-            product.alias("product"),
-        ),
-    )
-    bad = ~is_null & (
-        lm.isNull()
-        | _flag(jv.has_case_collision(lm))
-        | _flag(lid_bad)
-        | _flag(price_bad)
-        | _flag(qty_bad)
-        | _flag(product_bad)
-    )
-    return F.struct(line.alias("line"), is_null.alias("is_null"), _flag(bad).alias("bad"))
+            prod_null.alias("pn"),
+            (~prod_null & (pm.isNull() | _flag(jv.has_case_collision(pm)))).alias("pbad"),
+            _lower_keys(pm).alias("pm"),
+        )
 
+    typed_lines = F.transform(fields, typed)
+
+    def with_product(x):
+        pid, pid_bad = jv.read_guid(F.try_element_at(x["pm"], F.lit("id")))
+        name, name_bad = jv.read_text(F.try_element_at(x["pm"], F.lit("name")))
+        price, price_bad = jv.read_money(F.try_element_at(x["pm"], F.lit("price")), "decimal(18,2)")
+        product = F.when(
+            ~x["pn"],
+            F.struct(
+                F.coalesce(pid, F.lit(ZERO_GUID)).alias("id"),
+                name.alias("name"),
+                F.coalesce(price, F.lit(0).cast(LINE_MONEY)).alias("price"),
+            ),
+        )
+        bad = x["bad"] | (~x["pn"] & (x["pbad"] | _flag(pid_bad) | _flag(name_bad) | _flag(price_bad)))
+        line = F.when(
+            ~x["n"],
+            F.struct(x["id"].alias("id"), x["price"].alias("price"), x["quantity"].alias("quantity"), product.alias("product")),
+        )
+        return F.struct(line.alias("line"), x["n"].alias("is_null"), (~x["n"] & bad).alias("bad"))
 
-def classify_requests(requests: DataFrame, body_col: str = "body") -> DataFrame:
-    """Parse every body and give it a reject reason (null when usable).
+    return F.transform(typed_lines, with_product)
 
-    Keeps the request's own columns and adds the typed order columns, the
-    ``has_*`` presence flags and ``reject_reason`` (never ``duplicate_id``;
-    see :func:`resolve_duplicates`).
+
+_TOP_KEYS = {
+    "id": "id",
+    "customername": "customer_name",
+    "customeraddress": "customer_address",
+    "customerphonenumber": "customer_phone_number",
+    "orderproducts": "order_products",
+    "totalprice": "total_price",
+    "orderdate": "order_date",
+    "status": "status",
+}
+_PRESENCE = (("id", "has_id"), ("totalprice", "has_total"), ("orderdate", "has_date"), ("status", "has_status"))
+
+
+def _keep(x: Column, names: list[str]) -> list[Column]:
+    return [x[n].alias(n) for n in names]
+
+
+def _parse_stages(keep: list[str], body_col: str):
+    """The parse as a chain of struct-to-struct steps.
+
+    The steps run as higher-order-function lambdas over a one-element array,
+    so Spark evaluates them without generating code for them: the parse is
+    a large expression, and compiling it for every query that uses it costs
+    far more than evaluating it.
     """
-    top, malformed, repeated_keys = _document_shape(F.col(body_col))
-    staged = requests.select("*", top.alias("_top"), malformed.alias("_malformed"), repeated_keys.alias("_repeated"))
-
-    m = F.col("_top")
-    oid, oid_bad = jv.read_guid(jv.field(m, "id"))
-    name, name_bad = jv.read_text(jv.field(m, "customername"))
-    address, address_bad = jv.read_text(jv.field(m, "customeraddress"))
-    phone, phone_bad = jv.read_text(jv.field(m, "customerphonenumber"))
-    total, total_bad = jv.read_money(jv.field(m, "totalprice"), "decimal(28,2)")
-    date, date_bad = jv.read_datetime(jv.field(m, "orderdate"))
-    status, status_bad = jv.read_text(jv.field(m, "status"))
-    lines_v = jv.field(m, "orderproducts")
-    lines_absent = jv.is_json_null(lines_v)
-    items = F.try_variant_get(lines_v, "$", "array<variant>")
-    parsed_lines = F.transform(items, _read_line)
-
-    staged = staged.select(
-        "*",
-        oid.alias("id"),
-        name.alias("customer_name"),
-        address.alias("customer_address"),
-        phone.alias("customer_phone_number"),
-        parsed_lines.alias("_lines"),
-        total.alias("total_price"),
-        date.alias("order_date"),
-        status.alias("status"),
-        jv.has_field(m, "id").alias("has_id"),
-        jv.has_field(m, "totalprice").alias("has_total"),
-        jv.has_field(m, "orderdate").alias("has_date"),
-        jv.has_field(m, "status").alias("has_status"),
-        lines_absent.alias("_lines_absent"),
-        (
-            F.col("_repeated")
-            | _flag(jv.has_case_collision(m))
+
+    def shape(x):
+        wrapped = F.concat(F.lit("["), x[body_col], F.lit(",0]"))
+        items = F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>")
+        return F.struct(*_keep(x, keep), items.alias("_items"), wrapped.alias("_wrapped"))
+
+    def top(x):
+        items = x["_items"]
+        sentinel_ok = (
+            (F.size(items) == 2)
+            & (F.schema_of_variant(F.get(items, 1)) == "BIGINT")
+            & (F.try_variant_get(F.get(items, 1), "$", "int") == 0)
+        )
+        texts = F.when(items.isNull(), F.from_json(x["_wrapped"], "array<string>"))
+        repeated_keys = (
+            (F.size(texts) == 2) & (F.get(texts, 1) == "0") & F.startswith(F.ltrim(F.get(texts, 0)), F.lit("{"))
+        )
+        return F.struct(
+            *_keep(x, keep),
+            F.when(_flag(sentinel_ok), jv.object_map(F.get(items, 0))).alias("_top"),
+            _flag(repeated_keys).alias("_repeated"),
+        )
+
+    def keys(x):
+        return F.struct(
+            *_keep(x, keep),
+            (x["_top"].isNull() & ~x["_repeated"]).alias("_malformed"),
+            (x["_repeated"] | _flag(jv.has_case_collision(x["_top"]))).alias("_bad0"),
+            _lower_keys(x["_top"]).alias("_m"),
+        )
+
+    def fields(x):
+        m = x["_m"]
+        return F.struct(
+            *_keep(x, keep + ["_malformed", "_bad0"]),
+            *[F.try_element_at(m, F.lit(k)).alias(f"_v_{v}") for k, v in _TOP_KEYS.items()],
+            *[_flag(F.map_contains_key(m, F.lit(k))).alias(f) for k, f in _PRESENCE],
+        )
+
+    def typed(x):
+        oid, oid_bad = jv.read_guid(x["_v_id"])
+        name, name_bad = jv.read_text(x["_v_customer_name"])
+        address, address_bad = jv.read_text(x["_v_customer_address"])
+        phone, phone_bad = jv.read_text(x["_v_customer_phone_number"])
+        total, total_bad = jv.read_money(x["_v_total_price"], "decimal(28,2)")
+        date, date_bad = jv.read_datetime(x["_v_order_date"])
+        status, status_bad = jv.read_text(x["_v_status"])
+        lines_v = x["_v_order_products"]
+        lines_absent = jv.is_json_null(lines_v)
+        line_items = F.try_variant_get(lines_v, "$", "array<variant>")
+        bad = (
+            x["_bad0"]
             | _flag(oid_bad)
             | _flag(name_bad)
             | _flag(address_bad)
@@ -160,33 +197,79 @@ def classify_requests(requests: DataFrame, body_col: str = "body") -> DataFrame:
             | _flag(total_bad)
             | _flag(date_bad)
             | _flag(status_bad)
-            | (~lines_absent & items.isNull())
-            | _flag(F.exists(parsed_lines, lambda x: x.getField("bad")))
-        ).alias("_bad"),
-    )
-    reason = (
-        F.when(F.col("_malformed"), F.lit("malformed_json"))
-        .when(F.col("_bad"), F.lit("bad_value"))
-        .when(F.col("_lines_absent"), F.lit("missing_lines"))
-        .when(_flag(F.exists("_lines", lambda x: x.getField("is_null"))), F.lit("null_line"))
-    )
+            | (~lines_absent & line_items.isNull())
+        )
+        return F.struct(
+            *_keep(x, keep + ["_malformed"]),
+            oid.alias("id"),
+            name.alias("customer_name"),
+            address.alias("customer_address"),
+            phone.alias("customer_phone_number"),
+            line_items.alias("_line_items"),
+            total.alias("total_price"),
+            date.alias("order_date"),
+            status.alias("status"),
+            *_keep(x, [f for _, f in _PRESENCE]),
+            lines_absent.alias("_lines_absent"),
+            bad.alias("_bad1"),
+        )
+
+    return [shape, top, keys, fields, typed]
+
+
+_CLASSIFIED_TAIL = [
+    "id",
+    "customer_name",
+    "customer_address",
+    "customer_phone_number",
+    "order_products",
+    "total_price",
+    "order_date",
+    "status",
+    "has_id",
+    "has_total",
+    "has_date",
+    "has_status",
+    "reject_reason",
+]
+
+
+def classify_requests(requests: DataFrame, body_col: str = "body") -> DataFrame:
+    """Parse every body and give it a reject reason (null when usable).
+
+    Keeps the request's own columns and adds the typed order columns, the
+    ``has_*`` presence flags and ``reject_reason`` (never ``duplicate_id``;
+    see :func:`resolve_duplicates`). The parse is staged so each JSON value
+    is decoded once, and evaluated inside lambdas (see :func:`_parse_stages`).
+    """
     keep = [c for c in requests.columns if c not in ORDER_COLUMNS]
-    return staged.select(
-        *keep,
-        "id",
-        "customer_name",
-        "customer_address",
-        "customer_phone_number",
-        F.when(~F.col("_lines_absent"), F.transform("_lines", lambda x: x.getField("line"))).alias("order_products"),
-        "total_price",
-        "order_date",
-        "status",
-        "has_id",
-        "has_total",
-        "has_date",
-        "has_status",
-        reason.alias("reject_reason"),
-    )
+    chain = F.array(F.struct(*[F.col(c) for c in keep]))
+    for stage in _parse_stages(keep, body_col):
+        chain = F.transform(chain, stage)
+
+    def lines_once(x):
+        return F.struct(
+            *_keep(x, keep + _CLASSIFIED_TAIL[:4] + ["_malformed", "_bad1", "_lines_absent"]),
+            _stage_lines(x["_line_items"]).alias("_lines"),
+            *_keep(x, _CLASSIFIED_TAIL[5:12]),
+        )
+
+    def reasons(x):
+        reason = (
+            F.when(x["_malformed"], F.lit("malformed_json"))
+            .when(x["_bad1"] | _flag(F.exists(x["_lines"], lambda l: l["bad"])), F.lit("bad_value"))
+            .when(x["_lines_absent"], F.lit("missing_lines"))
+            .when(_flag(F.exists(x["_lines"], lambda l: l["is_null"])), F.lit("null_line"))
+        )
+        return F.struct(
+            *_keep(x, keep + _CLASSIFIED_TAIL[:4]),
+            F.when(~x["_lines_absent"], F.transform(x["_lines"], lambda l: l["line"])).alias("order_products"),
+            *_keep(x, _CLASSIFIED_TAIL[5:12]),
+            reason.alias("reject_reason"),
+        )
+
+    chain = F.transform(F.transform(chain, lines_once), reasons)
+    return requests.select(F.inline(chain))
 
 
 def parse_orders(requests: DataFrame, body_col: str = "body") -> DataFrame:
