@@ -2,9 +2,8 @@
 
 The request ingest (parse, reject, default, refuse duplicate ids, store) runs
 on each micro-batch of a file stream. Redeliveries are dropped by the
-stream's own deduplication state (kept in the checkpoint, bounded by a
-watermark on ``received_at``), so a request id counts once even when its
-copies land in different micro-batches. Each micro-batch writes only paths
+stream's own deduplication state (kept in the checkpoint), so a request id
+counts once even when its copies land in different micro-batches. Each micro-batch writes only paths
 named by its epoch -- its store batch partition and its outcome, quarantine
 and monitor partitions -- with overwrite, so replaying an epoch after a
 failure rewrites the same files: stopping and restarting never loses or
@@ -26,8 +25,11 @@ from orderlake.session import path_exists
 from orderlake.sources.store import OrderStore
 from orderlake.time import utc_date
 
-# How late a redelivered copy may arrive and still be recognised.
-DEFAULT_DEDUPE_DELAY = "7 days"
+# By default redeliveries are recognised however late they come (exact state
+# of every request id seen). A delay such as "7 days" bounds the state with a
+# watermark on received_at instead, at the price of dropping requests that
+# land later than that.
+DEFAULT_DEDUPE_DELAY = None
 
 
 def request_stream(
@@ -35,12 +37,12 @@ def request_stream(
     source_path: str,
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
-    dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
+    dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY,
 ) -> DataFrame:
     """Landed request files (Parquet) as a stream, one row per request id.
 
     Files are read with the fixed request schema. Copies of a request are
-    equal, so deduplicating within the watermark keeps exactly one.
+    equal, so keeping the first copy of each request id loses nothing.
     """
     reader = spark.readStream.schema(ORDER_REQUEST)
     if glob:
@@ -48,7 +50,9 @@ def request_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     stream = reader.parquet(source_path).select(*REQUEST_COLUMNS)
-    return stream.withWatermark("received_at", dedupe_delay).dropDuplicatesWithinWatermark(["request_id"])
+    if dedupe_delay:
+        return stream.withWatermark("received_at", dedupe_delay).dropDuplicatesWithinWatermark(["request_id"])
+    return stream.dropDuplicates(["request_id"])
 
 
 @dataclass
@@ -143,7 +147,7 @@ def start_ingest_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
-    dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
+    dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY,
 ) -> tuple[StreamingQuery, StreamOutputs]:
     """Start the ingest stream; returns the query and its output readers."""
     if not name.isidentifier():
@@ -168,7 +172,7 @@ def start_dedupe_stream(
     glob: str | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
+    dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY,
 ) -> StreamingQuery:
     """Stream landed requests to a Parquet sink with redeliveries dropped.
 
