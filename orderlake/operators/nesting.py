@@ -8,7 +8,7 @@ and lines without a known product (null product).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderlake.functions.ids import id_key
@@ -71,24 +71,44 @@ def lines_by_order(lines: DataFrame, products: DataFrame | None = None) -> DataF
     )
 
 
-def nest_orders(headers: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+def nest_orders(
+    headers: DataFrame,
+    lines: DataFrame,
+    products: DataFrame,
+    orphans: Observation | None = None,
+) -> DataFrame:
     """Nested orders from flat tables, one per header row.
 
     ``order_products`` holds the header's distinct lines (order id matched
     ignoring case) in line order, each with its catalog product or null;
-    orders without lines get an empty list. Lines of unknown orders drop out.
+    orders without lines get an empty list. Lines of unknown orders drop out;
+    pass an ``Observation`` as ``orphans`` to count them (metric
+    ``orphan_lines``) in the same pass.
     """
     grouped = lines_by_order(lines, products)
     nested = grouped.select("_ok", F.transform("_lines", line_struct).alias("_order_products"))
-    joined = headers.join(nested, id_key(headers["id"]) == F.col("_ok"), "left")
+    if orphans is None:
+        joined = headers.join(nested, id_key(headers["id"]) == F.col("_ok"), "left")
+    else:
+        keyed = headers.withColumn("_hk", id_key(headers["id"]))
+        joined = (
+            keyed.join(nested, F.col("_hk") == F.col("_ok"), "full_outer")
+            .observe(
+                orphans,
+                F.coalesce(F.sum(F.when(F.col("_hk").isNull(), F.size("_order_products"))), F.lit(0)).alias(
+                    "orphan_lines"
+                ),
+            )
+            .where(F.col("_hk").isNotNull())
+        )
     empty = F.array().cast(LINES)
     extra = [c for c in headers.columns if c not in ORDER_COLUMNS]
     return joined.select(
         *[
-            F.coalesce(F.col("_order_products"), empty).alias(c) if c == "order_products" else headers[c]
+            F.coalesce(F.col("_order_products"), empty).alias(c) if c == "order_products" else F.col(c)
             for c in ORDER_COLUMNS
         ],
-        *[headers[c] for c in extra],
+        *[F.col(c) for c in extra],
     )
 
 

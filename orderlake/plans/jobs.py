@@ -123,17 +123,13 @@ def migrate_flat_to_store(
     """
     labels = headers.select("batch_id").distinct()
     elsewhere = store.read().join(labels, "batch_id", "left_anti").select(id_key("id").alias("_sk"))
-    nested = nest_orders(headers, lines, products)
+    orphans = Observation("migrate_orphan_lines")
+    nested = nest_orders(headers, lines, products, orphans=orphans)
     fresh = nested.join(elsewhere, id_key("id") == F.col("_sk"), "left_anti").select(*STORED_ORDER.fieldNames())
-    rows = store.write_batches(fresh)
-    header_keys = headers.select(id_key("id").alias("_ok")).distinct()
-    dropped = (
-        dedupe_order_lines(lines)
-        .join(header_keys, id_key("order_id") == F.col("_ok"), "left_anti")
-        .count()
-    )
+    rows = store.write_batches(fresh, label_rows=headers.groupBy("batch_id").count())
+    dropped = int(orphans.get.get("orphan_lines", 0))
     written = OrderStore(spark, store.path).read().join(labels, "batch_id", "left_semi")
-    return MigrationResult(written=written, rows_written=rows, lines_dropped=int(dropped))
+    return MigrationResult(written=written, rows_written=rows, lines_dropped=dropped)
 
 
 @dataclass

@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.schema import ORDER_COLUMNS, STORED_ORDER
+from orderlake.operators.joins import bounded_broadcast
 from orderlake.session import path_exists
 
 _LABEL = re.compile(r"^[A-Za-z0-9][A-Za-z0-9_.:-]*$")
+# Target rows per written file when a load spans many labels.
+ROWS_PER_FILE = 500_000
 
 
 def check_batch_label(batch_id: str) -> str:
@@ -84,17 +87,40 @@ class OrderStore:
         )
         return int(obs.get.get("rows", 0))
 
-    def write_batches(self, orders: DataFrame) -> int:
+    def write_batches(
+        self,
+        orders: DataFrame,
+        label_rows: DataFrame | None = None,
+        rows_per_file: int = ROWS_PER_FILE,
+    ) -> int:
         """Write rows carrying their own ``batch_id``, one partition per label.
 
         Only the labels present are replaced (dynamic partition overwrite).
-        Rows are not shuffled by label, so one very large load does not land
-        in a single task; each task writes one file per label it holds.
+        Rows are hash-partitioned on (batch_id, salt): a label gets one salt
+        per ``rows_per_file`` of its expected rows, so each label is written
+        as a few files of bounded size and a label holding a large share of
+        the rows is spread over several tasks. ``label_rows`` (batch_id,
+        count) gives the expected rows per label, typically counted from a
+        cheaper source than ``orders``; without it every label gets one salt.
+        Returns the rows written, counted as they are written.
         """
+        rows = orders.select(*STORED_ORDER.fieldNames())
+        if label_rows is not None:
+            salts = label_rows.select(
+                "batch_id",
+                F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(rows_per_file))).cast("int").alias("_salts"),
+            )
+            rows = rows.join(bounded_broadcast(salts), "batch_id", "left").withColumn(
+                "_salt", F.pmod(F.xxhash64("id"), F.coalesce(F.col("_salts"), F.lit(1)))
+            )
+        else:
+            rows = rows.withColumn("_salt", F.lit(0))
         obs = Observation("store_write_batches")
-        counted = orders.select(*STORED_ORDER.fieldNames()).observe(obs, F.count(F.lit(1)).alias("rows"))
         (
-            counted.sortWithinPartitions("batch_id", "id")
+            rows.repartition("batch_id", "_salt")
+            .drop("_salts", "_salt")
+            .observe(obs, F.count(F.lit(1)).alias("rows"))
+            .sortWithinPartitions("batch_id", "id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
