@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import json_values as jv
 from orderlake.functions.ids import ZERO_GUID, id_key, name_based_guid
 from orderlake.functions.money import lines_total
+from orderlake.operators.joins import bounded_broadcast
 from orderlake.schema import LINE_MONEY, ORDER_COLUMNS, ORDER_MONEY
 
 
@@ -331,14 +332,18 @@ def resolve_duplicates(
     stored_ids: DataFrame,
     time_col: str = "received_at",
     key_col: str = "request_id",
+    broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Mark ``duplicate_id`` on usable rows whose supplied id is taken.
 
     An id is taken when the store already holds it (ignoring case) or an
     earlier usable request carries it (earliest ``time_col``, then smallest
-    ``key_col``, wins). One aggregation over the candidate ids and the
-    stored ids -- partially aggregated before the shuffle, so a hot id never
-    sits whole in one task -- then a join back on the id.
+    ``key_col``, wins). The store's ids are first cut down to the ids the
+    requests carry (a semi join against the candidate ids, broadcast after a
+    size check), so the whole store is scanned but never shuffled. One
+    aggregation over candidate and matching stored ids -- partial before
+    the shuffle, so a hot id never sits whole in one task -- is then joined
+    back on the id.
     """
     usable = F.col("reject_reason").isNull() & F.col("id").isNotNull()
     cands = classified.where(usable).select(
@@ -346,8 +351,12 @@ def resolve_duplicates(
         F.lit(False).alias("_stored"),
         F.struct(F.col(time_col).alias("t"), F.col(key_col).alias("k")).alias("_first"),
     )
-    stored = stored_ids.select(
-        id_key("id").alias("_k"), F.lit(True).alias("_stored"), F.lit(None).cast(cands.schema["_first"].dataType).alias("_first")
+    cand_keys = cands.select("_k").distinct()
+    cand_keys = bounded_broadcast(cand_keys, broadcast_rows) if broadcast_rows else cand_keys
+    stored = (
+        stored_ids.select(id_key("id").alias("_k"))
+        .join(cand_keys, "_k", "left_semi")
+        .select("_k", F.lit(True).alias("_stored"), F.lit(None).cast(cands.schema["_first"].dataType).alias("_first"))
     )
     owners = (
         cands.unionByName(stored)
@@ -355,9 +364,7 @@ def resolve_duplicates(
         .agg(F.max("_stored").alias("_in_store"), F.min("_first").alias("_first"))
         .where(F.col("_first").isNotNull())
     )
-    joined = classified.join(
-        owners, (id_key("id") == F.col("_k")) & usable, "left"
-    )
+    joined = classified.join(owners, (id_key("id") == F.col("_k")) & usable, "left")
     duplicate = usable & (F.col("_in_store") | (F.col("_first.k") != F.col(key_col)))
     return joined.withColumn(
         "reject_reason", F.when(_flag(duplicate), F.lit("duplicate_id")).otherwise(F.col("reject_reason"))

@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.ids import GUID_PATTERN, canonical_guid, id_key
+from orderlake.operators.joins import bounded_broadcast
 from orderlake.operators.nesting import nest_orders
 from orderlake.schema import ORDER_COLUMNS
 from orderlake.time import utc_date
 
 
+# Largest set of looked-up ids broadcast to the scans of the order tables.
+WANTED_BROADCAST_ROWS = 5_000_000
+
+
 def canonical_order_id(text: str) -> str:
     """Normalise one typed id; raise ``ValueError`` when it is not a GUID."""
     if not isinstance(text, str):
@@ -93,14 +98,16 @@ def get_orders_by_ids(
 
     Only the requested ids are nested: the distinct canonical ids (hot ids
     collapse map-side) first semi-join the stored orders and the flat tables,
-    so nesting works on the looked-up orders alone.
+    so nesting works on the looked-up orders alone. When the id set passes
+    a size check it is broadcast, and the big tables are filtered where they
+    are scanned instead of being shuffled.
     """
     requests = (
         lookups.dropDuplicates(["lookup_id"])
         .select("lookup_id", canonical_guid("order_id").alias("_k"))
         .where(F.col("_k").isNotNull())
     )
-    wanted = requests.select("_k").distinct()
+    wanted = bounded_broadcast(requests.select("_k").distinct(), WANTED_BROADCAST_ROWS)
     from_store = stored.join(wanted, id_key("id") == F.col("_k"), "left_semi").select(
         id_key("id").alias("_k"), F.lit("stored_orders").alias("found_in"), *[c for c in ORDER_COLUMNS if c != "id"]
     )

@@ -24,6 +24,8 @@ from orderlake.sources.store import OrderStore
 
 REQUEST_COLUMNS = ["request_id", "received_at", "channel", "source_file", "body"]
 QUARANTINE_COLUMNS = ["request_id", "received_at", "source_file", "body", "reject_reason"]
+# Largest set of supplied order ids broadcast against the store's ids.
+CANDIDATE_BROADCAST_ROWS = 5_000_000
 
 
 def _write_counted(df: DataFrame, name: str, writer) -> int:
@@ -49,10 +51,23 @@ def classify_for_store(
     stored_ids: DataFrame,
     now: _dt.datetime | None = None,
     id_expr: Column | None = None,
+    staging: str | None = None,
 ) -> DataFrame:
-    """Every distinct request with its reason and, if accepted, its order."""
+    """Every distinct request with its reason and, if accepted, its order.
+
+    With ``staging`` (a folder), the parsed requests are written there once
+    and the rest of the work reads them back: the JSON is parsed a single
+    time, and the candidate ids can be counted cheaply to decide whether
+    they are broadcast against the store.
+    """
     classified = classify_requests(dedupe_requests(requests.select(*REQUEST_COLUMNS)))
-    resolved = resolve_duplicates(classified, stored_ids)
+    broadcast_rows = None
+    if staging is not None:
+        spark = requests.sparkSession
+        classified.write.mode("overwrite").parquet(staging)
+        classified = spark.read.parquet(staging)
+        broadcast_rows = CANDIDATE_BROADCAST_ROWS
+    resolved = resolve_duplicates(classified, stored_ids, broadcast_rows=broadcast_rows)
     defaulted = apply_defaults(resolved, id_expr=id_expr, now=now)
     return defaulted.select(*REQUEST_COLUMNS, *ORDER_COLUMNS, "reject_reason")
 
@@ -68,16 +83,16 @@ def ingest_requests(
 ) -> IngestResult:
     """Batch ingest: landed request JSON -> stored orders + quarantine.
 
-    1. classify every distinct request (parse, reject reasons, duplicates
-       against the store outside this batch, creation defaults) and write
-       the outcome table once -- the only pass over the raw JSON;
-    2. write the rejected requests, bodies byte for byte, to the quarantine;
-    3. write accepted orders as store batch ``batch_id``, replacing an
+    1. parse every distinct request once and stage the result;
+    2. classify it (reject reasons, duplicate ids against the store outside
+       this batch, creation defaults) and write the outcome table;
+    3. write the rejected requests, bodies byte for byte, to the quarantine;
+    4. write accepted orders as store batch ``batch_id``, replacing an
        earlier run of the same batch, counting rows as they are written.
     """
     out_dir = out_dir.rstrip("/")
     stored_ids = store.read_excluding(batch_id).select("id")
-    outcomes = classify_for_store(requests, stored_ids, now=now, id_expr=id_expr)
+    outcomes = classify_for_store(requests, stored_ids, now=now, id_expr=id_expr, staging=f"{out_dir}/parsed")
     outcomes.write.mode("overwrite").parquet(f"{out_dir}/outcomes")
     staged = spark.read.parquet(f"{out_dir}/outcomes")
 
@@ -128,7 +143,9 @@ def migrate_flat_to_store(
     fresh = nested.join(elsewhere, id_key("id") == F.col("_sk"), "left_anti").select(*STORED_ORDER.fieldNames())
     rows = store.write_batches(fresh, label_rows=headers.groupBy("batch_id").count())
     dropped = int(orphans.get.get("orphan_lines", 0))
-    written = OrderStore(spark, store.path).read().join(labels, "batch_id", "left_semi")
+    written = (
+        OrderStore(spark, store.path).read().join(labels, "batch_id", "left_semi").select(*STORED_ORDER.fieldNames())
+    )
     return MigrationResult(written=written, rows_written=rows, lines_dropped=dropped)
 
 
