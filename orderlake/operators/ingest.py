@@ -34,8 +34,14 @@ def _flag(c: Column) -> Column:
 
 
 def dedupe_requests(raw: DataFrame, key: str = "request_id") -> DataFrame:
-    """One row per request id: redelivered copies are equal, keep one."""
-    return raw.dropDuplicates([key])
+    """One row per request id.
+
+    Redelivered copies of a request are equal in every column, so exact
+    row distinctness is the same as one row per ``key``; it plans as a hash
+    aggregation with map-side combining (a per-key ``first`` would need a
+    sort-based one).
+    """
+    return raw.distinct()
 
 
 def _lower_keys(m: Column) -> Column:

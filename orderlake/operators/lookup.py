@@ -18,6 +18,12 @@ from orderlake.time import utc_date
 WANTED_BROADCAST_ROWS = 5_000_000
 
 
+def _distinct_lookups(lookups: DataFrame) -> DataFrame:
+    """One row per lookup id; copies of a lookup are equal in every column,
+    so plain row distinctness suffices and plans as a hash aggregation."""
+    return lookups.select("lookup_id", "requested_at", "order_id").distinct()
+
+
 def canonical_order_id(text: str) -> str:
     """Normalise one typed id; raise ``ValueError`` when it is not a GUID."""
     if not isinstance(text, str):
@@ -44,7 +50,7 @@ def get_order_by_id(orders: DataFrame, order_id: str) -> DataFrame:
 
 def parse_lookup_ids(lookups: DataFrame) -> DataFrame:
     """One row per lookup: raw_text, canonical GUID (or null) and valid."""
-    deduped = lookups.dropDuplicates(["lookup_id"])
+    deduped = _distinct_lookups(lookups)
     return deduped.select(
         "lookup_id",
         F.col("order_id").alias("raw_text"),
@@ -70,7 +76,7 @@ def lookup_hit_rate(lookups: DataFrame, stored: DataFrame, headers: DataFrame, s
     the join with the known ids, so no task receives a hot key whole.
     """
     parsed = (
-        lookups.dropDuplicates(["lookup_id"])
+        _distinct_lookups(lookups)
         .select(canonical_guid("order_id").alias("_k"), utc_date("requested_at", session_time_zone).alias("lookup_day"))
         .groupBy("lookup_day", "_k")
         .agg(F.count(F.lit(1)).alias("_n"))
@@ -103,7 +109,7 @@ def get_orders_by_ids(
     are scanned instead of being shuffled.
     """
     requests = (
-        lookups.dropDuplicates(["lookup_id"])
+        _distinct_lookups(lookups)
         .select("lookup_id", canonical_guid("order_id").alias("_k"))
         .where(F.col("_k").isNotNull())
     )

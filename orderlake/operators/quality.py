@@ -22,22 +22,28 @@ def validate_lines(lines: DataFrame, headers: DataFrame, products: DataFrame) ->
 
     One row per problem (``unknown_order``, ``unknown_product``), so a line
     failing both gives two rows; a null ``product_id`` is never reported.
-    Clean data gives no rows. Lines are grouped by order key once; the
-    order check is an anti join on that partitioning and the product check
-    runs against the broadcast catalog.
+    Clean data gives no rows. One pass over the lines: they are grouped by
+    order key once (repeats dropped map-side), outer-joined to the header
+    keys on that partitioning, exploded, and checked against the broadcast
+    catalog.
     """
     grouped = lines_by_order(lines)
-    header_keys = headers.select(id_key("id").alias("_ok")).distinct()
-    orphan_groups = grouped.join(header_keys, "_ok", "left_anti")
-    unknown_order = orphan_groups.select(F.explode("_lines").alias("l")).select(
-        "l.order_id", "l.line_no", "l.id", "l.product_id", F.lit("unknown_order").alias("reason")
+    header_keys = headers.select(id_key("id").alias("_ok")).distinct().withColumn("_known_order", F.lit(True))
+    flat = (
+        grouped.join(header_keys, "_ok", "left")
+        .select(F.col("_known_order").isNotNull().alias("_known_order"), F.explode("_lines").alias("l"))
+        .select("_known_order", "l.order_id", "l.line_no", "l.id", "l.product_id")
     )
-    catalog = catalog_by_key(products).select("_pk")
-    flat = grouped.select(F.explode("_lines").alias("l")).select("l.*").where(F.col("product_id").isNotNull())
-    unknown_product = flat.join(catalog, id_key("product_id") == F.col("_pk"), "left_anti").select(
-        "order_id", "line_no", "id", "product_id", F.lit("unknown_product").alias("reason")
+    catalog = catalog_by_key(products).select("_pk", F.lit(True).alias("_known_product"))
+    checked = flat.join(catalog, id_key("product_id") == F.col("_pk"), "left")
+    reasons = F.filter(
+        F.array(
+            F.when(~F.col("_known_order"), F.lit("unknown_order")),
+            F.when(F.col("product_id").isNotNull() & F.col("_known_product").isNull(), F.lit("unknown_product")),
+        ),
+        lambda r: r.isNotNull(),
     )
-    return unknown_order.unionByName(unknown_product)
+    return checked.select("order_id", "line_no", "id", "product_id", F.explode(reasons).alias("reason"))
 
 
 def orders_without_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
