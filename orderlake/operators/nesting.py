@@ -51,6 +51,13 @@ def build_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """The flat lines with exact repeats once, plus ``_ok``, the lower-case
+    order key. Distinctness shuffles on all six columns, so even an order
+    holding a large share of the lines is spread over many tasks."""
+    return lines.select(*FLAT_LINE_COLUMNS).distinct().withColumn("_ok", id_key("order_id"))
+
+
 def lines_by_order(lines: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """Distinct lines grouped by lower-case order id, in line order.
 

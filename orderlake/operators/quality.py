@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.ids import id_key
-from orderlake.operators.joins import catalog_by_key
-from orderlake.operators.nesting import distinct_products, lines_by_order
+from orderlake.operators.joins import bounded_broadcast, catalog_by_key
+from orderlake.operators.nesting import distinct_lines, distinct_products
 from orderlake.schema import FLAT_LINE_COLUMNS
 
 
@@ -22,23 +22,26 @@ def validate_lines(lines: DataFrame, headers: DataFrame, products: DataFrame) ->
 
     One row per problem (``unknown_order``, ``unknown_product``), so a line
     failing both gives two rows; a null ``product_id`` is never reported.
-    Clean data gives no rows. One pass over the lines: they are grouped by
-    order key once (repeats dropped map-side), outer-joined to the header
-    keys on that partitioning, exploded, and checked against the broadcast
-    catalog.
+    Clean data gives no rows.
+
+    The distinct order keys of the lines (partially aggregated, so a hot
+    order collapses map-side) are anti-joined with the header keys to find
+    the unknown orders; that set, like the catalog, is broadcast after a
+    size check, so the distinct lines are checked where they are and are
+    never shuffled by order key.
     """
-    grouped = lines_by_order(lines)
-    header_keys = headers.select(id_key("id").alias("_ok")).distinct().withColumn("_known_order", F.lit(True))
-    flat = (
-        grouped.join(header_keys, "_ok", "left")
-        .select(F.col("_known_order").isNotNull().alias("_known_order"), F.explode("_lines").alias("l"))
-        .select("_known_order", "l.order_id", "l.line_no", "l.id", "l.product_id")
+    distinct = distinct_lines(lines)
+    header_keys = headers.select(id_key("id").alias("_ok")).distinct()
+    unknown_orders = bounded_broadcast(
+        distinct.select("_ok").distinct().join(header_keys, "_ok", "left_anti").withColumn("_unknown_order", F.lit(True))
     )
     catalog = catalog_by_key(products).select("_pk", F.lit(True).alias("_known_product"))
-    checked = flat.join(catalog, id_key("product_id") == F.col("_pk"), "left")
+    checked = distinct.join(unknown_orders, "_ok", "left").join(
+        catalog, id_key("product_id") == F.col("_pk"), "left"
+    )
     reasons = F.filter(
         F.array(
-            F.when(~F.col("_known_order"), F.lit("unknown_order")),
+            F.when(F.col("_unknown_order").isNotNull(), F.lit("unknown_order")),
             F.when(F.col("product_id").isNotNull() & F.col("_known_product").isNull(), F.lit("unknown_product")),
         ),
         lambda r: r.isNotNull(),

@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 from orderlake.functions.ids import id_key
 from orderlake.operators.joins import catalog_by_key
-from orderlake.operators.nesting import lines_by_order
+from orderlake.operators.nesting import distinct_lines
 from orderlake.time import month_start, utc_date, wall_date
 
 # Relative accuracy of the approximate distinct count (HyperLogLog++).
@@ -34,19 +34,29 @@ def daily_order_summary(orders: DataFrame) -> DataFrame:
 def product_daily_sales(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Per (lower-case product id, order day): lines, quantity, amount.
 
-    Distinct lines are grouped by order key (one shuffle, repeats dropped
-    map-side) and joined to the headers on that partitioning; the final
-    aggregation is partial before its shuffle, so the very popular dish is
-    summed map-side instead of in one task.
+    Distinct lines are first summed per (order, product) -- partial
+    aggregation before the shuffle collapses big orders and the very popular
+    dish -- then joined to their order's day and summed again. Lines of
+    unknown orders drop out at the join.
     """
-    grouped = lines_by_order(lines)
+    per_order = (
+        distinct_lines(lines)
+        .groupBy("_ok", F.lower("product_id").alias("product_id"))
+        .agg(
+            F.count(F.lit(1)).alias("_lines"),
+            F.sum("quantity").alias("_quantity"),
+            F.sum("price").alias("_amount"),
+        )
+    )
     days = headers.select(id_key("id").alias("_ok"), wall_date("order_date").alias("order_day"))
-    joined = grouped.join(days, "_ok")
-    exploded = joined.select("order_day", F.explode("_lines").alias("l"))
-    return exploded.groupBy(F.lower(F.col("l.product_id")).alias("product_id"), "order_day").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.col("l.quantity")).cast("bigint").alias("quantity"),
-        F.sum(F.col("l.price")).cast("decimal(38,2)").alias("amount"),
+    return (
+        per_order.join(days, "_ok")
+        .groupBy("product_id", "order_day")
+        .agg(
+            F.sum("_lines").cast("bigint").alias("lines"),
+            F.sum("_quantity").cast("bigint").alias("quantity"),
+            F.sum("_amount").cast("decimal(38,2)").alias("amount"),
+        )
     )
 
 
@@ -56,9 +66,8 @@ def top_products(lines: DataFrame, products: DataFrame, k: int = 10) -> DataFram
     Ties go to the smaller product id. The ranking is a bounded top-k
     (no global sort); only the k winners meet the catalog.
     """
-    distinct = lines.select("order_id", "line_no", "id", "price", "quantity", "product_id").dropDuplicates()
     counts = (
-        distinct.where(F.col("product_id").isNotNull())
+        distinct_lines(lines).where(F.col("product_id").isNotNull())
         .groupBy(F.lower("product_id").alias("product_id"))
         .agg(F.count(F.lit(1)).alias("lines"))
     )

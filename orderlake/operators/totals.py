@@ -13,19 +13,22 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.ids import id_key
 from orderlake.functions.money import lines_total, to_cents, zero_total
-from orderlake.operators.nesting import lines_by_order
+from orderlake.operators.nesting import distinct_lines
 from orderlake.schema import ORDER_MONEY
 
 
 def _flat_totals(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Headers (all columns) plus line_count and line_total of their
-    distinct lines; 0 and 0.00 for orders without lines."""
-    grouped = lines_by_order(lines).select(
-        "_ok",
-        F.size("_lines").cast("bigint").alias("_count"),
-        lines_total(F.col("_lines")).alias("_total"),
+    distinct lines; 0 and 0.00 for orders without lines.
+
+    Lines are made distinct, then counted and summed per order with partial
+    aggregation, so no order's lines are ever gathered in one place.
+    """
+    per_order = distinct_lines(lines).groupBy("_ok").agg(
+        F.count(F.lit(1)).alias("_count"),
+        F.sum("price").alias("_total"),
     )
-    joined = headers.join(grouped, id_key(headers["id"]) == F.col("_ok"), "left")
+    joined = headers.join(per_order, id_key(headers["id"]) == F.col("_ok"), "left")
     return joined.select(
         *[headers[c] for c in headers.columns],
         F.coalesce(F.col("_count"), F.lit(0).cast("bigint")).alias("line_count"),
