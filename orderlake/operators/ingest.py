@@ -27,8 +27,6 @@ from orderlake.operators.joins import bounded_broadcast
 from orderlake.schema import LINE_MONEY, ORDER_COLUMNS, ORDER_MONEY
 
 
-
-
 def _flag(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
@@ -224,21 +222,9 @@ def _parse_stages(keep: list[str], body_col: str):
     return [shape, top, keys, fields, typed]
 
 
-_CLASSIFIED_TAIL = [
-    "id",
-    "customer_name",
-    "customer_address",
-    "customer_phone_number",
-    "order_products",
-    "total_price",
-    "order_date",
-    "status",
-    "has_id",
-    "has_total",
-    "has_date",
-    "has_status",
-    "reject_reason",
-]
+# Parsed columns before and after the line list, in output order.
+_BEFORE_LINES = ["id", "customer_name", "customer_address", "customer_phone_number"]
+_AFTER_LINES = ["total_price", "order_date", "status", "has_id", "has_total", "has_date", "has_status"]
 
 
 def classify_requests(requests: DataFrame, body_col: str = "body") -> DataFrame:
@@ -256,9 +242,9 @@ def classify_requests(requests: DataFrame, body_col: str = "body") -> DataFrame:
 
     def lines_once(x):
         return F.struct(
-            *_keep(x, keep + _CLASSIFIED_TAIL[:4] + ["_malformed", "_bad1", "_lines_absent"]),
+            *_keep(x, keep + _BEFORE_LINES + ["_malformed", "_bad1", "_lines_absent"]),
             _stage_lines(x["_line_items"]).alias("_lines"),
-            *_keep(x, _CLASSIFIED_TAIL[5:12]),
+            *_keep(x, _AFTER_LINES),
         )
 
     def reasons(x):
@@ -269,9 +255,9 @@ def classify_requests(requests: DataFrame, body_col: str = "body") -> DataFrame:
             .when(_flag(F.exists(x["_lines"], lambda l: l["is_null"])), F.lit("null_line"))
         )
         return F.struct(
-            *_keep(x, keep + _CLASSIFIED_TAIL[:4]),
+            *_keep(x, keep + _BEFORE_LINES),
             F.when(~x["_lines_absent"], F.transform(x["_lines"], lambda l: l["line"])).alias("order_products"),
-            *_keep(x, _CLASSIFIED_TAIL[5:12]),
+            *_keep(x, _AFTER_LINES),
             reason.alias("reject_reason"),
         )
 

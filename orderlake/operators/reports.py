@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -118,7 +118,7 @@ def store_batches(orders: DataFrame) -> DataFrame:
     ).withColumn("streamed", F.startswith(F.col("batch_id"), F.lit("stream-")))
 
 
-def batch_date(batch_id):
+def batch_date(batch_id: Column) -> Column:
     """The YYYY-MM-DD date inside a batch label."""
     return F.to_date(F.regexp_extract(batch_id, r"(\d{4}-\d{2}-\d{2})", 1))
 

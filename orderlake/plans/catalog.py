@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlake.operators import documents, ingest, lookup, nesting, quality, reports, totals
 from orderlake.plans import jobs
 from orderlake.plans.saved_queries import run_query
-from orderlake.schema import ORDER_COLUMNS
+from orderlake.schema import ORDER_COLUMNS, camel_case, pascal_case
 from orderlake.session import new_run_dir
 from orderlake.sources.store import OrderStore
 from orderlake.sources.tables import read_table
@@ -239,15 +239,13 @@ def insert_orders(spark: SparkSession, base: str, batch_id: str = "batch-insert"
 
 
 def export_orders_json(spark: SparkSession, base: str) -> DataFrame:
-    from orderlake.schema import camel_case
-
+    """Each stored order as one camelCase JSON document, written and read back."""
     out = new_run_dir(spark, "export_json") + "/orders"
     return jobs.export_orders_json(spark, _t(spark, base, "stored_orders"), out, camel_case)
 
 
 def export_orders_json_pascal(spark: SparkSession, base: str) -> DataFrame:
-    from orderlake.schema import pascal_case
-
+    """Each stored order as one PascalCase JSON document, written and read back."""
     out = new_run_dir(spark, "export_json") + "/orders"
     return jobs.export_orders_json(spark, _t(spark, base, "stored_orders"), out, pascal_case)
 
