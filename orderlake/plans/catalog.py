@@ -145,7 +145,7 @@ def orders_without_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def dedupe_order_lines(spark: SparkSession, base: str) -> DataFrame:
     """Write the line table without double-loaded repeats; read it back."""
-    return jobs.write_deduped_lines(spark, _t(spark, base, "order_lines"), new_run_dir(spark, "lines") + "/lines")
+    return jobs.write_deduped_lines(spark, _t(spark, base, "order_lines"), new_run_dir(spark, "lines"))
 
 
 def product_conflicts(spark: SparkSession, base: str) -> DataFrame:
@@ -240,13 +240,13 @@ def insert_orders(spark: SparkSession, base: str, batch_id: str = "batch-insert"
 
 def export_orders_json(spark: SparkSession, base: str) -> DataFrame:
     """Each stored order as one camelCase JSON document, written and read back."""
-    out = new_run_dir(spark, "export_json") + "/orders"
+    out = new_run_dir(spark, "export_json")
     return jobs.export_orders_json(spark, _t(spark, base, "stored_orders"), out, camel_case)
 
 
 def export_orders_json_pascal(spark: SparkSession, base: str) -> DataFrame:
     """Each stored order as one PascalCase JSON document, written and read back."""
-    out = new_run_dir(spark, "export_json") + "/orders"
+    out = new_run_dir(spark, "export_json")
     return jobs.export_orders_json(spark, _t(spark, base, "stored_orders"), out, pascal_case)
 
 

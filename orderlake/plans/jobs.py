@@ -222,18 +222,22 @@ def export_flat_tables(spark: SparkSession, orders: DataFrame, out_dir: str) ->
 
 
 def export_orders_json(spark: SparkSession, orders: DataFrame, out_dir: str, naming=camel_case) -> DataFrame:
-    """Write one JSON document per line of text files; return (id, json_text)
-    read back from what was written."""
+    """Write one JSON document per line of text files under
+    ``<out_dir>/documents`` (replaced on rerun); return (id, json_text) read
+    back from what was written."""
+    path = f"{out_dir.rstrip('/')}/documents"
     docs = export_json(orders, naming)
-    docs.select("json_text").write.mode("overwrite").text(out_dir)
+    docs.select("json_text").write.mode("overwrite").text(path)
     id_key_name = naming("id")
-    written = spark.read.text(out_dir)
+    written = spark.read.text(path)
     return written.select(
         F.get_json_object("value", f"$.{id_key_name}").alias("id"), F.col("value").alias("json_text")
     )
 
 
 def write_deduped_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    """Write the flat line table without double-loaded repeats; read it back."""
-    dedupe_order_lines(lines).write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    """Write the flat line table without double-loaded repeats to
+    ``<out_dir>/order_lines`` (replaced on rerun); read it back."""
+    path = f"{out_dir.rstrip('/')}/order_lines"
+    dedupe_order_lines(lines).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
