@@ -85,34 +85,46 @@ def _from_stored(doc: Column) -> Column:
     return F.when(doc.isNotNull(), _lower_ids(typed))
 
 
-def decode_lists(docs: DataFrame, json_col: str = "document") -> DataFrame:
+def decode_json_lists(docs: DataFrame, element_schema: StructType, json_col: str = "document") -> DataFrame:
     """Each JSON array document to one row per element, in array order.
 
+    Generic form: keys match ``element_schema`` exactly (case-sensitive);
+    adds ``array_index`` and a struct column ``element``. An empty document
+    gives no rows.
+    """
+    others = [c for c in docs.columns if c != json_col]
+    exploded = docs.select(
+        *others, F.posexplode(F.from_json(F.col(json_col), ArrayType(element_schema))).alias("array_index", "element")
+    )
+    return exploded.select(*others, F.col("array_index").cast("int").alias("array_index"), "element")
+
+
+def decode_json_objects(docs: DataFrame, schema: StructType, json_col: str = "document") -> DataFrame:
+    """Each JSON object document to one struct column ``element`` (keys
+    matched exactly), with ``found`` false and ``element`` null when the
+    document is empty."""
+    others = [c for c in docs.columns if c != json_col]
+    found = F.coalesce(F.col(json_col) != F.lit(""), F.lit(False))
+    return docs.select(*others, found.alias("found"), F.when(found, F.from_json(F.col(json_col), schema)).alias("element"))
+
+
+def decode_lists(docs: DataFrame, json_col: str = "document") -> DataFrame:
+    """Stored order-list documents to one order row per array element.
+
     Adds ``array_index`` and the order columns; an empty document gives no
     rows. Keys are matched exactly in PascalCase; no defaults are applied.
     """
-    parsed = docs.select(
-        *[c for c in docs.columns if c != json_col],
-        F.posexplode(F.from_json(F.col(json_col), ArrayType(_STORED_DOC))).alias("array_index", "_doc"),
-    )
-    return parsed.select(
-        *[c for c in docs.columns if c != json_col],
-        F.col("array_index").cast("int").alias("array_index"),
-        *[_from_stored(F.col("_doc")).getField(c).alias(c) for c in ORDER_COLUMNS],
-    )
+    decoded = decode_json_lists(docs, _STORED_DOC, json_col)
+    others = [c for c in decoded.columns if c != "element"]
+    return decoded.select(*others, *[_from_stored(F.col("element")).getField(c).alias(c) for c in ORDER_COLUMNS])
 
 
 def decode_objects(docs: DataFrame, json_col: str = "document") -> DataFrame:
-    """Each JSON object document to one order; ``found`` is false (and the
-    order columns null) when the document is empty."""
-    found = F.coalesce(F.col(json_col) != F.lit(""), F.lit(False))
-    order = F.when(found, _from_stored(F.from_json(F.col(json_col), _STORED_DOC)))
-    staged = docs.select(*[c for c in docs.columns if c != json_col], found.alias("found"), order.alias("_o"))
-    return staged.select(
-        *[c for c in docs.columns if c != json_col],
-        "found",
-        *[F.col("_o").getField(c).alias(c) for c in ORDER_COLUMNS],
-    )
+    """Stored single-order documents to one order each; ``found`` is false
+    (and the order columns null) when the document is empty."""
+    decoded = decode_json_objects(docs, _STORED_DOC, json_col)
+    others = [c for c in decoded.columns if c != "element"]
+    return decoded.select(*others, *[_from_stored(F.col("element")).getField(c).alias(c) for c in ORDER_COLUMNS])
 
 
 def order_document(orders: DataFrame, naming=camel_case) -> Column:
