@@ -147,3 +147,40 @@ def ingest_reject_summary(outcomes: DataFrame, session_time_zone: str = "UTC") -
         utc_date("received_at", session_time_zone).alias("arrival_day"),
         F.coalesce(F.col("reject_reason"), F.lit("accepted")).alias("outcome"),
     ).agg(F.count(F.lit(1)).alias("requests"))
+
+
+def status_key(status: Column) -> Column:
+    """Free-text status folded for counting: trimmed, lower case; blank is null."""
+    folded = F.lower(F.trim(status))
+    return F.when(folded != F.lit(""), folded)
+
+
+def order_status_counts(orders: DataFrame) -> DataFrame:
+    """Per order day and folded status: orders and how many spellings of
+    that status occur (``Pending``, ``pending``, ``Pending `` are one status
+    spelled three ways). A null or blank status forms its own group."""
+    return orders.groupBy(wall_date("order_date").alias("order_day"), status_key(F.col("status")).alias("status")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct("status").alias("spellings"),
+    )
+
+
+def line_price_drift(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Per catalog product: distinct lines, lines priced unlike the catalog,
+    and the lowest and highest line price next to the catalog price.
+
+    A line's price is its own amount and may legitimately differ from the
+    product's list price; this shows how far it does. Lines whose product is
+    not in the catalog are left out. The catalog is broadcast after a size
+    check, and the aggregation combines map-side, so the very popular dish
+    is never counted in one place.
+    """
+    catalog = catalog_by_key(products)
+    known = distinct_lines(lines).join(catalog, F.lower("product_id") == F.col("_pk"))
+    return known.groupBy(F.col("_pk").alias("product_id")).agg(
+        F.first(F.col("_product.price")).alias("catalog_price"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("price") != F.col("_product.price"), F.lit(1))).alias("off_catalog_lines"),
+        F.min("price").alias("min_line_price"),
+        F.max("price").alias("max_line_price"),
+    ).select("product_id", "lines", "off_catalog_lines", "min_line_price", "max_line_price", "catalog_price")

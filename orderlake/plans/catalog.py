@@ -183,6 +183,14 @@ def late_loaded_orders(spark: SparkSession, base: str) -> DataFrame:
     return reports.late_loaded_orders(_t(spark, base, "order_headers"), _t(spark, base, "stored_orders"))
 
 
+def order_status_counts(spark: SparkSession, base: str) -> DataFrame:
+    return reports.order_status_counts(_t(spark, base, "stored_orders"))
+
+
+def line_price_drift(spark: SparkSession, base: str) -> DataFrame:
+    return reports.line_price_drift(_t(spark, base, "order_lines"), _t(spark, base, "menu_products"))
+
+
 # -- stored-query results ----------------------------------------------------------
 
 

@@ -37,6 +37,8 @@ ORACLE_FILES = {
     "build_lines": "build_lines.sql",
     "check_counts": "check_counts.sql",
     "get_orders_by_ids": "orders_by_id_lookup.sql",
+    "order_status_counts": "order_status_counts.sql",
+    "line_price_drift": "line_price_drift.sql",
 }
 
 
