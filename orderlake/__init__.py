@@ -1,6 +1,6 @@
 """orderlake: order data at table scale on Spark.
 
-Nested restaurant orders (an order holds an ordered list of lines, a line may
+Nested food orders (an order holds an ordered list of lines, a line may
 hold a product) are ingested from JSON, validated, given their creation
 defaults, totalled, stored as Parquet, listed, looked up, nested and
 flattened, checked and exported -- all with DataFrame, Spark SQL and

@@ -21,8 +21,8 @@ def _requests_df(spark, rows):
     )
 
 
-# The order the service's own test posts: PascalCase, all eight fields.
-REFERENCE_ORDER = (
+# A made-up order in the shape a client posts: PascalCase, all eight fields.
+SAMPLE_ORDER = (
     '{"Id":"8f0d2c1e-5b7a-4c3d-9e2f-1a2b3c4d5e6f","CustomerName":"John Doe","CustomerAddress":"123 Main St",'
     '"CustomerPhoneNumber":"555-555-5555","OrderProducts":['
     '{"Id":"0d8b9a2c-1e3f-4a5b-8c7d-6e5f4a3b2c1d","Price":12.50,"Quantity":1,"Product":'
@@ -42,7 +42,7 @@ def _validation_rows(store):
 
 def test_post_then_list_and_validate(spark, tmp_dir):
     store = OrderStore(spark, f"{tmp_dir}/store")
-    result = jobs.ingest_requests(spark, _requests_df(spark, [_request(REFERENCE_ORDER)]), store, f"{tmp_dir}/run", "batch-2026-01-05")
+    result = jobs.ingest_requests(spark, _requests_df(spark, [_request(SAMPLE_ORDER)]), store, f"{tmp_dir}/run", "batch-2026-01-05")
     assert result.rows_written == 1
     listed = store.read(include_batch=False).collect()
     assert len(listed) == 1
