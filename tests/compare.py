@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 from decimal import Decimal
 
@@ -48,11 +49,14 @@ def spark_rows(df) -> Counter:
     return Counter(tuple(norm(x) for x in r) for r in df.collect())
 
 
-def duck_rows(base: str, sql: str) -> tuple[list[str], Counter]:
+def duck_rows(base: str, sql: str, tables: list[str] | None = None) -> tuple[list[str], Counter]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in PROJECT_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
+    for t in tables or PROJECT_TABLES:
+        path = f"{base}/{t}.parquet"
+        if os.path.isdir(path):
+            path = f"{path}/*.parquet"
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)
     cols = rel.columns
     rows = rel.fetchall()
