@@ -236,13 +236,15 @@ def classify_requests(requests: DataFrame, body_col: str = "body") -> DataFrame:
     is decoded once, and evaluated inside lambdas (see :func:`_parse_stages`).
     """
     keep = [c for c in requests.columns if c not in ORDER_COLUMNS]
-    chain = F.array(F.struct(*[F.col(c) for c in keep]))
-    for stage in _parse_stages(keep, body_col):
+    # Only the body travels through the lambdas; the request's other columns
+    # are projected beside the generator.
+    chain = F.array(F.struct(F.col(body_col).alias(body_col)))
+    for stage in _parse_stages([], body_col):
         chain = F.transform(chain, stage)
 
     def lines_once(x):
         return F.struct(
-            *_keep(x, keep + _BEFORE_LINES + ["_malformed", "_bad1", "_lines_absent"]),
+            *_keep(x, _BEFORE_LINES + ["_malformed", "_bad1", "_lines_absent"]),
             _stage_lines(x["_line_items"]).alias("_lines"),
             *_keep(x, _AFTER_LINES),
         )
@@ -255,14 +257,14 @@ def classify_requests(requests: DataFrame, body_col: str = "body") -> DataFrame:
             .when(_flag(F.exists(x["_lines"], lambda l: l["is_null"])), F.lit("null_line"))
         )
         return F.struct(
-            *_keep(x, keep + _BEFORE_LINES),
+            *_keep(x, _BEFORE_LINES),
             F.when(~x["_lines_absent"], F.transform(x["_lines"], lambda l: l["line"])).alias("order_products"),
             *_keep(x, _AFTER_LINES),
             reason.alias("reject_reason"),
         )
 
     chain = F.transform(F.transform(chain, lines_once), reasons)
-    return requests.select(F.inline(chain))
+    return requests.select(*keep, F.inline(chain))
 
 
 def parse_orders(requests: DataFrame, body_col: str = "body") -> DataFrame:
