@@ -365,12 +365,19 @@ def resolve_duplicates(
     ).drop("_k", "_in_store", "_first")
 
 
-def duplicate_order_ids(parsed: DataFrame, stored: DataFrame, time_col: str = "received_at") -> DataFrame:
+def duplicate_order_ids(
+    parsed: DataFrame,
+    stored: DataFrame,
+    time_col: str = "received_at",
+    broadcast_rows: int | None = None,
+) -> DataFrame:
     """Ids submitted by two or more requests, or submitted and already stored.
 
     ``parsed`` holds one row per request with its supplied ``id`` (null when
     none). Result: id (lower case), request_count, first_request_id (earliest
-    received, then smallest request id) and in_store.
+    received, then smallest request id) and in_store. With
+    ``broadcast_rows``, the supplied ids are broadcast (after a size check)
+    to cut the store's ids down where they are scanned.
     """
     reqs = parsed.where(F.col("id").isNotNull()).select(
         id_key("id").alias("id"),
@@ -378,8 +385,11 @@ def duplicate_order_ids(parsed: DataFrame, stored: DataFrame, time_col: str = "r
         F.col("request_id"),
         F.struct(F.col(time_col).alias("t"), F.col("request_id").alias("k")).alias("_first"),
     )
-    store_ids = stored.select(
-        id_key("id").alias("id"),
+    store_ids = stored.select(id_key("id").alias("id"))
+    if broadcast_rows:
+        store_ids = store_ids.join(bounded_broadcast(reqs.select("id").distinct(), broadcast_rows), "id", "left_semi")
+    store_ids = store_ids.select(
+        "id",
         F.lit(True).alias("_stored"),
         F.lit(None).cast("bigint").alias("request_id"),
         F.lit(None).cast(reqs.schema["_first"].dataType).alias("_first"),

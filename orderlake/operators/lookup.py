@@ -58,11 +58,23 @@ def parse_lookup_ids(lookups: DataFrame) -> DataFrame:
     ).withColumn("valid", F.col("canonical").isNotNull())
 
 
-def _known_ids(stored: DataFrame, headers: DataFrame) -> DataFrame:
-    """Distinct lower-case ids of both order sources with where they live."""
+def _known_ids(stored: DataFrame, headers: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Distinct lower-case ids of both order sources with where they live.
+
+    With ``wanted`` (column ``_k``, broadcast after a size check), each id
+    column is first semi-joined with it where it is scanned, so only the
+    ids being asked about are shuffled, not every stored id.
+    """
+
+    def ids(df: DataFrame, source: str) -> DataFrame:
+        keyed = df.select(id_key("id").alias("_k"))
+        if wanted is not None:
+            keyed = keyed.join(wanted, "_k", "left_semi")
+        return keyed.select("_k", F.lit(source).alias("found_in"))
+
     return (
-        stored.select(id_key("id").alias("_k"), F.lit("stored_orders").alias("found_in"))
-        .unionByName(headers.select(id_key("id").alias("_k"), F.lit("order_headers").alias("found_in")))
+        ids(stored, "stored_orders")
+        .unionByName(ids(headers, "order_headers"))
         .groupBy("_k")
         .agg(F.min("found_in").alias("found_in"))
     )
@@ -73,7 +85,9 @@ def lookup_hit_rate(lookups: DataFrame, stored: DataFrame, headers: DataFrame, s
 
     Lookups are first counted per (canonical id, day): that partial
     aggregation collapses the fixed probe id and any other hot id before
-    the join with the known ids, so no task receives a hot key whole.
+    the join with the known ids, so no task receives a hot key whole. The
+    order tables contribute only the ids being looked up (see
+    :func:`_known_ids`).
     """
     parsed = (
         _distinct_lookups(lookups)
@@ -81,7 +95,8 @@ def lookup_hit_rate(lookups: DataFrame, stored: DataFrame, headers: DataFrame, s
         .groupBy("lookup_day", "_k")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    known = _known_ids(stored, headers).select("_k", F.lit(True).alias("_found"))
+    wanted = bounded_broadcast(parsed.select("_k").where(F.col("_k").isNotNull()).distinct(), WANTED_BROADCAST_ROWS)
+    known = _known_ids(stored, headers, wanted).select("_k", F.lit(True).alias("_found"))
     joined = parsed.join(known, "_k", "left")
     invalid = F.col("_k").isNull()
     found = ~invalid & F.coalesce(F.col("_found"), F.lit(False))

@@ -296,8 +296,15 @@ def apply_order_defaults(spark: SparkSession, base: str) -> DataFrame:
 
 
 def duplicate_order_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Resubmitted or already stored order ids. The parsed requests are
+    staged once so the supplied ids can be counted and broadcast against
+    the store's ids instead of shuffling every stored id."""
+    staging = new_run_dir(spark, "duplicates") + "/parsed"
     parsed = ingest.parse_orders(ingest.dedupe_requests(_t(spark, base, "order_requests")))
-    return ingest.duplicate_order_ids(parsed, _t(spark, base, "stored_orders"))
+    parsed.select("request_id", "received_at", "id").write.mode("overwrite").parquet(staging)
+    return ingest.duplicate_order_ids(
+        spark.read.parquet(staging), _t(spark, base, "stored_orders"), broadcast_rows=jobs.CANDIDATE_BROADCAST_ROWS
+    )
 
 
 def ingest_order_requests(spark: SparkSession, base: str) -> DataFrame:
