@@ -332,6 +332,7 @@ def _run_ingest_stream(spark: SparkSession, base: str) -> ingest_stream.StreamOu
         f"{run_dir}/out",
         f"{run_dir}/checkpoint",
         glob="order_requests.parquet",
+        partitions=ingest_stream.default_stream_partitions(spark),
     )
     query.awaitTermination()
     return outputs
@@ -348,7 +349,12 @@ def stream_ingest_monitor(spark: SparkSession, base: str) -> DataFrame:
 def stream_dedupe_requests(spark: SparkSession, base: str) -> DataFrame:
     run_dir = new_run_dir(spark, "stream_dedupe")
     query = ingest_stream.start_dedupe_stream(
-        spark, base, f"{run_dir}/out", f"{run_dir}/checkpoint", glob="order_requests.parquet"
+        spark,
+        base,
+        f"{run_dir}/out",
+        f"{run_dir}/checkpoint",
+        glob="order_requests.parquet",
+        partitions=ingest_stream.default_stream_partitions(spark),
     )
     query.awaitTermination()
     return spark.read.parquet(f"{run_dir}/out")

@@ -12,6 +12,7 @@ repeats a request.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,6 +99,31 @@ class StreamOutputs:
         ).withColumn("rejected", F.col("received") - F.col("accepted"))
 
 
+@contextmanager
+def _stream_partitions(spark: SparkSession, partitions: int | None):
+    """Start a stream with ``partitions`` shuffle partitions.
+
+    A streaming query runs on a clone of the session taken at start, and a
+    stateful query keeps its partition count in its checkpoint, so the
+    setting is applied only while the query starts and then restored.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(partitions)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def default_stream_partitions(spark: SparkSession) -> int:
+    """One state and shuffle partition per core of the cluster."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 def _batch_label(name: str, landing_day, epoch_id: int) -> str:
     """``stream-<latest landing day>-<stream>-<epoch>``: fixed by the epoch's
     data, so a replayed epoch rewrites the same partition."""
@@ -150,8 +176,14 @@ def start_ingest_stream(
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
     dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY,
+    partitions: int | None = None,
 ) -> tuple[StreamingQuery, StreamOutputs]:
-    """Start the ingest stream; returns the query and its output readers."""
+    """Start the ingest stream; returns the query and its output readers.
+
+    ``partitions`` sets the stream's shuffle and state partitions (default:
+    the session's setting); a restarted stream keeps the count its
+    checkpoint recorded.
+    """
     if not name.isidentifier():
         raise ValueError(f"stream name must be a plain word: {name!r}")
     outputs = StreamOutputs(spark, out_dir.rstrip("/"), store)
@@ -163,7 +195,9 @@ def start_ingest_stream(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start(), outputs
+    with _stream_partitions(spark, partitions):
+        query = writer.start()
+    return query, outputs
 
 
 def start_dedupe_stream(
@@ -175,14 +209,16 @@ def start_dedupe_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Stream landed requests to a Parquet sink with redeliveries dropped.
 
     The file sink's own log makes the output exactly-once; its readers see
-    only committed files.
+    only committed files. ``partitions`` is as for :func:`start_ingest_stream`.
     """
     requests = request_stream(spark, source_path, glob, max_files_per_trigger, dedupe_delay)
     writer = requests.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(out_dir)
+    with _stream_partitions(spark, partitions):
+        return writer.start(out_dir)
