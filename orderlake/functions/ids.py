@@ -32,10 +32,6 @@ def canonical_guid(c: Column | str) -> Column:
     return F.when(text.rlike(GUID_PATTERN), text)
 
 
-def is_guid(c: Column) -> Column:
-    return c.rlike(GUID_ANY_CASE_PATTERN)
-
-
 def name_based_guid(*parts: Column) -> Column:
     """A GUID derived from the given values (MD5, hyphenated 8-4-4-4-12).
 

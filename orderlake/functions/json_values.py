@@ -37,10 +37,6 @@ def field(m: Column, name: str) -> Column:
     return F.get(F.map_values(F.map_filter(m, lambda k, _v: F.lower(k) == F.lit(name))), 0)
 
 
-def has_field(m: Column, name: str) -> Column:
-    return F.coalesce(F.exists(F.map_keys(m), lambda k: F.lower(k) == F.lit(name)), F.lit(False))
-
-
 def is_json_null(v: Column) -> Column:
     """Absent (SQL null) or explicit JSON null."""
     return v.isNull() | F.coalesce(F.is_variant_null(v), F.lit(False))

@@ -202,3 +202,12 @@ def test_duplicate_order_ids(spark, data_dir):
     }
     got = {r["id"]: (r["request_count"], r["first_request_id"], r["in_store"]) for r in catalog.duplicate_order_ids(spark, base).collect()}
     assert got == want
+
+
+def test_split_rejects_partitions_rows(spark, data_dir):
+    classified = ingest.classify_requests(_requests(spark, f"{data_dir}/odd"))
+    usable, rejected = ingest.split_rejects(classified)
+    total = classified.count()
+    assert usable.count() + rejected.count() == total
+    assert usable.where("reject_reason is not null").count() == 0
+    assert rejected.where("reject_reason is null").count() == 0
