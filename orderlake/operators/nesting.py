@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.ids import id_key
 from orderlake.operators.joins import catalog_by_key
+from orderlake.operators.partitioning import spread
 from orderlake.schema import FLAT_LINE_COLUMNS, HEADER_COLUMNS, LINE, LINES, ORDER_COLUMNS
 
 # Sort order of lines within an order; a null product id sorts after others.
@@ -55,7 +56,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     """The flat lines with exact repeats once, plus ``_ok``, the lower-case
     order key. Distinctness shuffles on all six columns, so even an order
     holding a large share of the lines is spread over many tasks."""
-    return lines.select(*FLAT_LINE_COLUMNS).distinct().withColumn("_ok", id_key("order_id"))
+    return spread(lines.select(*FLAT_LINE_COLUMNS)).distinct().withColumn("_ok", id_key("order_id"))
 
 
 def lines_by_order(lines: DataFrame, products: DataFrame | None = None) -> DataFrame:
@@ -68,7 +69,7 @@ def lines_by_order(lines: DataFrame, products: DataFrame | None = None) -> DataF
     Returns ``_ok`` and ``_lines`` (array of the flat fields, plus
     ``_product`` when ``products`` is given).
     """
-    src = lines.select(*FLAT_LINE_COLUMNS, F.col("product_id").isNull().alias("_no_product"))
+    src = spread(lines.select(*FLAT_LINE_COLUMNS)).withColumn("_no_product", F.col("product_id").isNull())
     fields = list(_LINE_FIELDS)
     if products is not None:
         src = with_products(src, products)

@@ -1,0 +1,27 @@
+"""Keeping CPU-heavy work spread over the cores."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Physical operators whose presence means the input is not a plain scan.
+_NOT_A_SCAN = ("Exchange", "AdaptiveSparkPlan", "Subquery", "InMemoryTableScan")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a plain table scan over the cluster's cores when it
+    arrives in fewer partitions than that (a small table stored as one row
+    group), ahead of a CPU-heavy stage.
+
+    Large inputs already scan in many splits, and inputs that are not plain
+    scans are left alone (counting their partitions would run their stages),
+    so this adds a shuffle only where one task would otherwise do all of a
+    costly stage.
+    """
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    if any(op in plan for op in _NOT_A_SCAN):
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
