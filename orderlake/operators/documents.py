@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from orderlake.operators.partitioning import spread
 from orderlake.schema import LINES, ORDER, ORDER_COLUMNS, camel_case, pascal_case, renamed
 
 # Microsecond ISO-8601 without offset, as order dates are written out.
@@ -140,7 +139,6 @@ def order_document(orders: DataFrame, naming=camel_case) -> Column:
 
 def export_json(orders: DataFrame, naming=camel_case) -> DataFrame:
     """``id`` and ``json_text``: one JSON document per order."""
-    orders = spread(orders)
     return orders.select("id", order_document(orders, naming).alias("json_text"))
 
 
@@ -150,7 +148,6 @@ def export_parse_roundtrip(orders: DataFrame) -> DataFrame:
     One row per differing order: id and the first differing field in
     declared order. Correct code yields no rows.
     """
-    orders = spread(orders)
     exported = orders.select(
         "id",
         F.struct(*[F.col(c) for c in ORDER_COLUMNS]).alias("_stored"),
