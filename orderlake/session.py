@@ -62,7 +62,8 @@ def work_root(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running orderlake jobs")
         root = tempfile.mkdtemp(prefix="orderlake-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+        root = jdir.get() if jdir.isDefined() else root
     return root.rstrip("/")
 
 
