@@ -85,8 +85,12 @@ class StreamOutputs:
         return self.outcomes().where(F.col("reject_reason").isNull()).select("request_id", *ORDER_COLUMNS)
 
     def rejects(self) -> DataFrame:
+        """Every refused request with its reason, bodies as received."""
         df = self._read("quarantine")
-        return df.select(*QUARANTINE_COLUMNS) if df is not None else self.outcomes().limit(0).select(*QUARANTINE_COLUMNS)
+        if df is None:
+            schema = self.outcomes().select(*QUARANTINE_COLUMNS).schema
+            return self.spark.createDataFrame([], schema)
+        return df.select(*QUARANTINE_COLUMNS)
 
     def monitor(self) -> DataFrame:
         """Running counts per landing file: received, accepted, rejected."""
