@@ -71,33 +71,40 @@ def get_orders_by_ids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_lookup_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Typed lookup ids normalised to canonical GUIDs, flagging text that is no id."""
     return lookup.parse_lookup_ids(_t(spark, base, "id_lookups"))
 
 
 def lookup_hit_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Daily health of id lookups: how many were invalid, found or missed."""
     return lookup.lookup_hit_rate(
         _t(spark, base, "id_lookups"), _t(spark, base, "stored_orders"), _t(spark, base, "order_headers"), _tz(spark)
     )
 
 
 def nest_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Nested orders built from the flat header, line and product tables."""
     headers = _t(spark, base, "order_headers").drop("batch_id")
     return nesting.nest_orders(headers, _t(spark, base, "order_lines"), _t(spark, base, "menu_products"))
 
 
 def build_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct flat lines shaped as nested lines with their catalog product."""
     return nesting.build_lines(_t(spark, base, "order_lines"), _t(spark, base, "menu_products"))
 
 
 def flatten_headers(spark: SparkSession, base: str) -> DataFrame:
+    """The nested store's header table: one row per order without its lines."""
     return nesting.flatten_headers(_t(spark, base, "stored_orders"))
 
 
 def flatten_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The nested store's line table: one row per line with its order id and position."""
     return nesting.flatten_lines(_t(spark, base, "stored_orders"))
 
 
 def distinct_products(spark: SparkSession, base: str) -> DataFrame:
+    """The distinct products embedded in the nested store's lines."""
     return nesting.distinct_products(_t(spark, base, "stored_orders"))
 
 
@@ -110,22 +117,27 @@ def order_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def order_total_flat(spark: SparkSession, base: str) -> DataFrame:
+    """Each flat order's total from its distinct lines, quantity ignored."""
     return totals.order_total_flat(_t(spark, base, "order_headers"), _t(spark, base, "order_lines"))
 
 
 def order_total_nested(spark: SparkSession, base: str) -> DataFrame:
+    """Each stored order's total from its nested lines, quantity ignored."""
     return totals.order_total_nested(_t(spark, base, "stored_orders"))
 
 
 def total_mismatches(spark: SparkSession, base: str) -> DataFrame:
+    """Flat orders whose stored total differs from the sum of their line prices."""
     return totals.total_mismatches(_t(spark, base, "order_headers"), _t(spark, base, "order_lines"))
 
 
 def stored_total_mismatches(spark: SparkSession, base: str) -> DataFrame:
+    """Stored orders whose total differs from the sum of their line prices."""
     return totals.stored_total_mismatches(_t(spark, base, "stored_orders"))
 
 
 def validate_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Lines pointing to an unknown order or product; clean data gives no rows."""
     return quality.validate_lines(
         _t(spark, base, "order_lines"), _t(spark, base, "order_headers"), _t(spark, base, "menu_products")
     )
@@ -140,6 +152,7 @@ def check_counts(spark: SparkSession, base: str, expected_orders: int = 0, expec
 
 
 def orders_without_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Flat orders that no line points to."""
     return quality.orders_without_lines(_t(spark, base, "order_headers"), _t(spark, base, "order_lines"))
 
 
@@ -149,6 +162,7 @@ def dedupe_order_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def product_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Products whose embedded copies disagree in name or price, with the catalog's values."""
     return quality.product_conflicts(_t(spark, base, "stored_orders"), _t(spark, base, "menu_products"))
 
 
@@ -156,38 +170,47 @@ def product_conflicts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_order_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per order day: orders, lines, items and stored revenue of the nested store."""
     return reports.daily_order_summary(_t(spark, base, "stored_orders"))
 
 
 def product_daily_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Per product and order day: lines, quantity and line amount from the flat tables."""
     return reports.product_daily_sales(_t(spark, base, "order_lines"), _t(spark, base, "order_headers"))
 
 
 def top_products(spark: SparkSession, base: str) -> DataFrame:
+    """The ten products on the most distinct lines, with their catalog name."""
     return reports.top_products(_t(spark, base, "order_lines"), _t(spark, base, "menu_products"))
 
 
 def approx_order_total_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate monthly median, p90 and p99 of stored order totals."""
     return reports.approx_order_total_quantiles(_t(spark, base, "stored_orders"))
 
 
 def approx_distinct_phones_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct customer phone numbers per month (reach)."""
     return reports.approx_distinct_phones_monthly(_t(spark, base, "order_headers"))
 
 
 def store_batches(spark: SparkSession, base: str) -> DataFrame:
+    """The nested store's batches with order and line counts and date range."""
     return reports.store_batches(_t(spark, base, "stored_orders"))
 
 
 def late_loaded_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Orders stored in a batch dated after their order day, with days late."""
     return reports.late_loaded_orders(_t(spark, base, "order_headers"), _t(spark, base, "stored_orders"))
 
 
 def order_status_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per order day and folded status: stored orders and status spellings."""
     return reports.order_status_counts(_t(spark, base, "stored_orders"))
 
 
 def line_price_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Per catalog product: lines priced unlike the catalog and the line price range."""
     return reports.line_price_drift(_t(spark, base, "order_lines"), _t(spark, base, "menu_products"))
 
 
@@ -195,6 +218,7 @@ def line_price_drift(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reassemble_results(spark: SparkSession, base: str) -> DataFrame:
+    """Each stored-query result rebuilt from its fragments, flagged when incomplete."""
     return documents.reassemble(_t(spark, base, "result_fragments"))
 
 
@@ -203,11 +227,13 @@ def _complete_results(spark: SparkSession, base: str) -> DataFrame:
 
 
 def decode_order_lists(spark: SparkSession, base: str) -> DataFrame:
+    """Complete list results decoded strictly into one order row per array element."""
     docs = _complete_results(spark, base).where(F.col("procedure_name") == LIST_PROCEDURE)
     return documents.decode_lists(docs.select("result_id", "document"))
 
 
 def decode_order_objects(spark: SparkSession, base: str) -> DataFrame:
+    """Complete single-order results decoded strictly; found is false when empty."""
     docs = _complete_results(spark, base).where(F.col("procedure_name").isin(*OBJECT_PROCEDURES))
     return documents.decode_objects(docs.select("result_id", "procedure_name", "document"))
 
@@ -259,15 +285,18 @@ def export_orders_json_pascal(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_parse_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """Stored orders that do not survive PascalCase export and strict decoding."""
     return documents.export_parse_roundtrip(_t(spark, base, "stored_orders"))
 
 
 def export_flat_tables(spark: SparkSession, base: str) -> DataFrame:
+    """The nested store written out as headers, lines and products tables."""
     out = new_run_dir(spark, "export_flat")
     return jobs.export_flat_tables(spark, _t(spark, base, "stored_orders"), out)
 
 
 def migrate_flat_to_store(spark: SparkSession, base: str) -> DataFrame:
+    """The flat export loaded into the nested store, one partition per load label."""
     run_dir = new_run_dir(spark, "migrate")
     result = jobs.migrate_flat_to_store(
         spark,
@@ -283,11 +312,13 @@ def migrate_flat_to_store(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_order_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Submitted order JSON parsed into typed orders with presence flags, no defaults."""
     parsed = ingest.parse_orders(ingest.dedupe_requests(_t(spark, base, "order_requests")))
     return parsed.select("request_id", *ORDER_COLUMNS, "has_id", "has_total", "has_date", "has_status")
 
 
 def apply_order_defaults(spark: SparkSession, base: str) -> DataFrame:
+    """Parsed orders given their creation defaults where the sender supplied none."""
     parsed = ingest.parse_orders(ingest.dedupe_requests(_t(spark, base, "order_requests")))
     complete = parsed.where(
         F.col("order_products").isNotNull() & ~F.exists("order_products", lambda x: x.isNull())
@@ -308,18 +339,22 @@ def duplicate_order_ids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_order_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Batch ingest of the landed requests; the stored orders with their request ids."""
     return _ingest(spark, base).accepted
 
 
 def quarantine_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Batch ingest of the landed requests; the refused requests with their reasons."""
     return _ingest(spark, base).rejects
 
 
 def ingest_reject_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted and rejected requests per arrival day and outcome."""
     return reports.ingest_reject_summary(_ingest(spark, base).outcomes, _tz(spark))
 
 
 def write_receipt(spark: SparkSession, base: str) -> DataFrame:
+    """Receipt of one batch ingest: rows written and whether any were."""
     return jobs.write_receipt(spark, _ingest(spark, base).rows_written)
 
 
@@ -339,14 +374,17 @@ def _run_ingest_stream(spark: SparkSession, base: str) -> ingest_stream.StreamOu
 
 
 def stream_ingest_orders(spark: SparkSession, base: str) -> DataFrame:
+    """The ingest run as a stream over the landed requests; the stored orders."""
     return _run_ingest_stream(spark, base).accepted()
 
 
 def stream_ingest_monitor(spark: SparkSession, base: str) -> DataFrame:
+    """Running accepted and rejected counts per landing file from the ingest stream."""
     return _run_ingest_stream(spark, base).monitor()
 
 
 def stream_dedupe_requests(spark: SparkSession, base: str) -> DataFrame:
+    """The landed requests streamed with redeliveries dropped."""
     run_dir = new_run_dir(spark, "stream_dedupe")
     query = ingest_stream.start_dedupe_stream(
         spark,
