@@ -105,3 +105,19 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     df = catalog.order_total_nested(spark, f"{data_dir}/sf0.01")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "customer_address" not in plan
+
+
+def test_lookup_in_a_written_store(spark, data_dir, tmp_dir):
+    from orderlake.sources import OrderStore
+
+    base = f"{data_dir}/odd"
+    stored = read_table(spark, base, "stored_orders")
+    store = OrderStore(spark, f"{tmp_dir}/store")
+    assert store.write_batch(stored, "batch-2026-03-01") == stored.count()
+    some = stored.orderBy("id").select("id").first()["id"]
+    df = lookup.get_order_by_id(store.read(), some.upper())
+    assert [r["id"] for r in df.collect()] == [some]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "GreaterThanOrEqual(id" in plan
+    ids = [r["id"] for r in spark.read.parquet(store.batch_path("batch-2026-03-01")).select("id").collect()]
+    assert len(ids) == stored.count()
