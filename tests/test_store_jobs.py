@@ -145,3 +145,18 @@ def test_export_flat_tables(spark, data_dir):
         "lines": catalog.flatten_lines(spark, base).count(),
         "products": catalog.distinct_products(spark, base).count(),
     }
+
+
+def test_insert_orders_reports_refused_ids(spark, data_dir, tmp_dir):
+    base = f"{data_dir}/odd"
+    store = OrderStore(spark, f"{tmp_dir}/store", seed=read_table(spark, base, "stored_orders"))
+    result = jobs.insert_orders(spark, read_table(spark, base, "result_fragments"), store, f"{tmp_dir}/run", "batch-2026-04-01")
+    decoded = {
+        r["result_id"]
+        for r in catalog.decode_order_objects(spark, base).where("found and procedure_name = 'dbo.insert_order'").collect()
+    }
+    stored = {r["result_id"] for r in result.stored.collect()}
+    refused = {r["result_id"]: r["reason"] for r in result.refused.collect()}
+    assert stored | set(refused) == decoded and not stored & set(refused)
+    assert set(refused.values()) <= {"already_stored", "repeated_id"}
+    assert result.rows_written == len(stored)
