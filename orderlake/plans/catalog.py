@@ -22,6 +22,8 @@ from orderlake.streaming import ingest_stream
 
 # The lookup id of the service's sample request; no stored order has it.
 SAMPLE_LOOKUP_ID = "1d0d0c0a-8b1e-4b0e-9b0e-5b9b0e0d0c0a"
+# Names of the stored queries recorded with each result: the order list,
+# and the two calls that return a single order.
 LIST_PROCEDURE = "dbo.get_orders"
 OBJECT_PROCEDURES = ("dbo.get_order_by_id", "dbo.insert_order")
 
