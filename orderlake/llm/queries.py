@@ -10,9 +10,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.llm.hosts import judge_urls
 from orderlake.llm.language import identify_languages, train_language_model
+from orderlake.llm.licences import find_licences
 from orderlake.llm.mixing import mix_sources
+from orderlake.llm.neighbours import nearest_neighbours
 from orderlake.llm.packing import pack_pieces
+from orderlake.llm.quality import judge_quality, text_statistics
 from orderlake.llm.repeats import cut_repeats, distinct_texts
 from orderlake.llm.simhash import near_duplicates
 from orderlake.llm.staging import stage
@@ -20,6 +24,9 @@ from orderlake.llm.tokens import cut_pieces
 from orderlake.llm.words import count_words
 from orderlake.sources.tables import read_table
 
+#: Verdicts for known hosts and parts of them.
+URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
+
 
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
@@ -60,3 +67,28 @@ def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = stage(cut_pieces(read_table(spark, base, "documents"), tokenizer), "pieces")
     return pack_pieces(pieces, 1024)
+
+
+def similar_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    vectors = read_table(spark, base, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), 10)
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Text statistics of every document and whether it is good enough to keep."""
+    stats = text_statistics(read_table(spark, base, "documents").select("doc_id", "text")).drop("text")
+    judged = judge_quality(stage(stats, "statistics"), read_table(spark, base, "labels"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, "n_capitals", "n_shouts")
+
+
+def document_licences(spark: SparkSession, base: str) -> DataFrame:
+    """Licence notices found in the documents."""
+    return find_licences(read_table(spark, base, "documents"))
+
+
+def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    pages = read_table(spark, base, "pages")
+    return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
