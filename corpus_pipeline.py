@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.language import UNKNOWN, identify_languages, train_language_model
 from orderlake.llm.mixing import mix_sources
 from orderlake.llm.packing import pack_pieces
-from orderlake.llm.repeats import cut_repeats, distinct_texts
+from orderlake.llm.repeats import cut_repeats
 from orderlake.llm.simhash import near_duplicates
 from orderlake.llm.staging import stage
 from orderlake.llm.tokens import cut_pieces
@@ -46,11 +46,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     A character that a cut divides goes too.
     """
-    key = F.unhex(F.md5(F.coalesce(F.col("text"), F.lit("")).cast("binary")))
     whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    kept = cut_repeats(distinct_texts(docs, "text"), 200).select("text_id", whole.alias("kept"))
-    cut = docs.withColumn("text_id", key).join(kept, "text_id").withColumn("text", F.col("kept"))
-    return cut.where(F.trim("text") != "").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(COLUMNS)
+    cut = cut_repeats(docs, length=200).withColumn("text", whole).where(F.trim("text") != "")
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from orderlake.llm.mixing import mix_sources
 from orderlake.llm.neighbours import nearest_neighbours
 from orderlake.llm.packing import pack_pieces
 from orderlake.llm.quality import judge_quality, text_statistics
-from orderlake.llm.repeats import cut_repeats, distinct_texts
+from orderlake.llm.repeats import cut_repeats
 from orderlake.llm.simhash import near_duplicates
 from orderlake.llm.staging import stage
 from orderlake.llm.tokens import cut_pieces
@@ -48,11 +48,8 @@ def document_groups(spark: SparkSession, base: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur elsewhere."""
-    docs = read_table(spark, base, "documents")
-    texts = distinct_texts(docs, "text")
-    cut = cut_repeats(texts, 200).select("text_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
-    keyed = docs.select("doc_id", F.unhex(F.md5(F.coalesce(F.col("text"), F.lit("")).cast("binary"))).alias("text_id"))
-    return keyed.join(cut, "text_id").select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    cut = cut_repeats(read_table(spark, base, "documents").select("doc_id", "text"), length=200)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:

@@ -14,14 +14,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.llm.staging import stage
 from orderlake.llm.suffixes import suffix_array
 
 _GRAM = 16
 _SYMBOLS = np.random.default_rng(16).integers(0, 2**64, size=256, dtype=np.uint64)
-_SHARD = 1 << 23  # bytes of windows that are sorted together; one anchor's windows always are
+_SHARD = 1 << 21  # bytes of windows that are sorted together; one anchor's windows always are
 
 
 def _anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,8 +77,8 @@ def _spans(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
     """Spans (``text_id``, ``start``, ``end``) of repeated strings; they may overlap.
 
-    ``texts`` has ``text_id`` (no value twice), ``bytes`` and ``copies``, the
-    number of times that the text occurs.
+    ``texts`` has ``bytes`` and ``text_id``, equal for equal texts only. Equal
+    texts are repeats of each other.
     """
 
     def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -84,12 +86,16 @@ def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
             long = batch[batch["bytes"].map(len) >= length]
             if len(long):
                 keys, first, last = zip(*(_anchors(text, length) for text in long["bytes"]))
-                times = [len(k) for k in keys]
+                variants = [
+                    xxhash.xxh3_64_intdigest(text[a : b + length])
+                    for text, firsts, lasts in zip(long["bytes"], first, last)
+                    for a, b in zip(firsts.tolist(), lasts.tolist())
+                ]
                 yield pd.DataFrame(
                     {
-                        "text_id": np.repeat(long["text_id"].to_numpy(), times),
-                        "copies": np.repeat(long["copies"].to_numpy(), times),
+                        "text_id": np.repeat(long["text_id"].to_numpy(), [len(k) for k in keys]),
                         "anchor": np.concatenate(keys),
+                        "variant": np.array(variants, dtype=np.uint64).view(np.int64),
                         "first": np.concatenate(first),
                         "last": np.concatenate(last),
                     }
@@ -97,27 +103,18 @@ def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
 
     def cut_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text_id, data, copies, anchors in batch.itertuples(index=False):
-                rows = [(a["anchor"], a["first"], data[a["first"] : a["last"] + length]) for a in anchors]
-                found = pd.DataFrame(rows, columns=["anchor", "first", "windows"])
-                yield found.assign(text_id=text_id, copies=copies)
+            for data, anchors in zip(batch["bytes"], batch["anchors"]):
+                rows = [(a["anchor"], a["variant"], data[a["first"] : a["last"] + length]) for a in anchors]
+                yield pd.DataFrame(rows, columns=["anchor", "variant", "windows"])
 
     def find_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def solve(rows: pd.DataFrame) -> pd.DataFrame:
-            text, codes = np.unique(rows["windows"].to_numpy(), return_inverse=True)
-            often = np.bincount(codes, weights=rows["copies"]) > 1
-            starts = [np.arange(len(t) - length + 1) for t in text]
-            # where each variant of an anchor's windows occurs again, none is left to find
-            unsure = rows["anchor"].isin(rows["anchor"][~often[codes]]).to_numpy()
-            sort = np.unique(codes[unsure])
-            for at, found in zip(sort, _repeated_starts([text[i] for i in sort], length) if len(sort) else []):
-                if not often[at]:
-                    starts[at] = found
+            rows = rows.drop_duplicates(["anchor", "variant"])
             found = []
-            for text_id, first, code in zip(rows["text_id"], rows["first"], codes):
-                if len(starts[code]):
-                    found += [(text_id, first + a, first + b) for a, b in zip(*_spans(starts[code], length))]
-            return pd.DataFrame(found, columns=["text_id", "start", "end"])
+            for anchor, variant, starts in zip(rows["anchor"], rows["variant"], _repeated_starts(list(rows["windows"]), length)):
+                if len(starts):
+                    found += [(anchor, variant, a, b) for a, b in zip(*_spans(starts, length))]
+            return pd.DataFrame(found, columns=["anchor", "variant", "start", "end"])
 
         kept, size = [], 0
         for batch in batches:
@@ -137,35 +134,50 @@ def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
         if kept:
             yield solve(pd.concat(kept))
 
-    anchors = texts.mapInPandas(find_anchors, "text_id binary, copies long, anchor long, first int, last int")
-    shared = anchors.withColumn("times", F.sum("copies").over(Window.partitionBy("anchor"))).where("times > 1")
-    listed = shared.groupBy("text_id").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("anchors"))
-    windows = texts.join(listed, "text_id").select("text_id", "bytes", "copies", "anchors")
-    return (
-        windows.mapInPandas(cut_windows, "anchor long, first int, windows binary, text_id binary, copies long")
+    same, alike = Window.partitionBy("anchor"), Window.partitionBy("anchor", "variant")
+    anchors = texts.select("text_id", "bytes").mapInPandas(
+        find_anchors, "text_id binary, anchor long, variant long, first int, last int"
+    )
+    shared = stage(
+        anchors.withColumn("all", F.count("*").over(same))
+        .where("all > 1")
+        .withColumn("times", F.count("*").over(alike))
+        .withColumn("place", F.row_number().over(alike.orderBy("text_id", "first")))
+        .withColumn("open", F.min("times").over(same) == 1)
+        .drop("all"),
+        "anchors",
+    )
+    # equal windows repeat each other; only where some have no equal is there anything to sort
+    whole = shared.where("times > 1").select("text_id", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+    listed = (
+        shared.where("open and place = 1")
+        .groupBy("text_id")
+        .agg(F.collect_list(F.struct("anchor", "variant", "first", "last")).alias("anchors"))
+    )
+    found = (
+        texts.join(listed, "text_id")
+        .select("bytes", "anchors")
+        .mapInPandas(cut_windows, "anchor long, variant long, windows binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInPandas(find_repeats, "text_id binary, start int, end int")
+        .mapInPandas(find_repeats, "anchor long, variant long, start int, end int")
     )
-
-
-def distinct_texts(docs: DataFrame, text: str) -> DataFrame:
-    """Each different text once: ``text_id``, ``bytes`` (null: empty) and ``copies``."""
-    data = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
-    return (
-        docs.select(F.unhex(F.md5(data)).alias("text_id"), data.alias("bytes"))
-        .groupBy("text_id")
-        .agg(F.first("bytes").alias("bytes"), F.count("*").alias("copies"))
+    partly = (
+        shared.where("times = 1")
+        .join(found, ["anchor", "variant"])
+        .select("text_id", (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("end")).alias("end"))
     )
+    return whole.unionByName(partly)
 
 
-def cut_repeats(texts: DataFrame, length: int = 200) -> DataFrame:
-    """Cut repeated strings of ``length`` bytes out of ``distinct_texts``.
+def cut_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> DataFrame:
+    """Cut strings of ``length`` bytes that also start elsewhere out of every row's text.
 
-    Returns for each ``text_id``: ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
-    removed runs) and ``kept``, the remaining bytes joined. What repeats is
-    judged on the input, overlaps and the same text included. A text shorter
-    than ``length`` stays as it is.
+    Adds ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``,
+    the remaining bytes joined; columns of these names are replaced. What
+    repeats is judged on the input, overlaps and the same text included; rows
+    with equal texts repeat each other. A null text is empty, and one shorter
+    than ``length`` stays whole.
     """
 
     @F.pandas_udf("struct<n_bytes long, n_removed long, n_spans long, kept binary>")
@@ -182,5 +194,8 @@ def cut_repeats(texts: DataFrame, length: int = 200) -> DataFrame:
             rows.append((len(text), len(text) - len(kept), runs, kept))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    spans = repeated_spans(texts, length).groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return texts.join(spans, "text_id", "left").select("text_id", cut("bytes", "spans").alias("x")).select("text_id", "x.*")
+    data = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
+    own = [c for c in docs.columns if c not in ("n_bytes", "n_removed", "n_spans", "kept")]
+    texts = docs.select(*own, data.alias("bytes"), F.unhex(F.md5(data)).alias("text_id"))
+    spans = repeated_spans(texts, length).groupBy("text_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return texts.join(spans, "text_id", "left").select(*own, cut("bytes", "spans").alias("_cut")).select(*own, "_cut.*")

@@ -33,13 +33,16 @@ class _Queue:
         self.files: list = [None] * n
 
     def push(self, positions: np.ndarray) -> None:
+        if not len(positions):
+            return
         to = self.range_of[self.symbols[positions]]
         order = np.argsort(to, kind="stable")
         positions, to = positions[order], to[order]
-        cuts = np.flatnonzero(np.diff(to)) + 1
-        for at, part in zip(to[np.concatenate(([0], cuts))] if len(to) else [], np.split(positions, cuts)):
-            self.waiting[at].append(part)
-            self.sizes[at] += part.nbytes
+        bounds = [0, *(np.flatnonzero(to[1:] != to[:-1]) + 1).tolist(), len(to)]
+        for start, end in zip(bounds, bounds[1:]):
+            at = to[start]
+            self.waiting[at].append(positions[start:end])
+            self.sizes[at] += 8 * (end - start)
             if self.sizes[at] > _IN_MEMORY:
                 self.files[at] = self.files[at] or tempfile.TemporaryFile()
                 np.concatenate(self.waiting[at]).tofile(self.files[at])
@@ -64,6 +67,7 @@ def _induce(symbols: np.ndarray, wanted: np.ndarray, seeds: np.ndarray, first: n
     queue, seeded = _Queue(symbols), _Queue(symbols)
     queue.push(first)
     seeded.push(seeds)
+    passes = np.concatenate([[False], wanted[:-1]])  # positions whose predecessor is wanted
     out = []
     for at in range(len(queue.waiting)):
         mine = [queue.pop_range(at), seeded.pop_range(at)]
@@ -72,21 +76,24 @@ def _induce(symbols: np.ndarray, wanted: np.ndarray, seeds: np.ndarray, first: n
         order = np.argsort(keys, kind="stable")
         pending, keys = pending[order], keys[order]
         while len(pending):
-            before = pending - 1
-            goes = (pending > 0) & wanted[before]
-            back = goes & (queue.range_of[symbols[before]] == at)
-            limit = np.where(back, 2 * symbols[before], np.iinfo(np.int64).max)
-            late = np.flatnonzero(keys > np.minimum.accumulate(limit))
-            # what arrives under a key goes behind all that wait there already
-            cut = np.searchsorted(keys, keys[late[0]]) if len(late) else len(pending)
-            leaving = pending[:cut]
-            out.append(leaving[keys[:cut] % 2 == 0])
-            queue.push(before[:cut][goes[:cut] & ~back[:cut]])
-            returning = before[:cut][back[:cut]]
+            going = np.flatnonzero(passes[pending])
+            before = pending[going] - 1
+            back = queue.range_of[symbols[before]] == at
+            cut = len(pending)
+            if back.any():
+                # what arrives under a key goes behind all that wait there already, but before larger keys
+                arriving = np.minimum.accumulate(2 * symbols[before[back]])
+                late = np.maximum(going[back], np.searchsorted(keys, arriving, side="right")).min()
+                if late < cut:
+                    cut = np.searchsorted(keys, keys[late])
+                    leaves = going < cut
+                    before, back = before[leaves], back[leaves]
+            out.append(pending[:cut][keys[:cut] % 2 == 0])
+            queue.push(before[~back])
             pending, keys = pending[cut:], keys[cut:]
-            if len(returning):
-                pending = np.concatenate([pending, returning])
-                keys = np.concatenate([keys, 2 * symbols[returning]])
+            if back.any():
+                pending = np.concatenate([pending, before[back]])
+                keys = np.concatenate([keys, 2 * symbols[before[back]]])
                 order = np.argsort(keys, kind="stable")
                 pending, keys = pending[order], keys[order]
     return np.concatenate(out) if out else np.zeros(0, dtype=np.int64)
