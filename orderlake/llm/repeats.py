@@ -103,9 +103,13 @@ def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
 
     def cut_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for data, anchors in zip(batch["bytes"], batch["anchors"]):
-                rows = [(a["anchor"], a["variant"], data[a["first"] : a["last"] + length]) for a in anchors]
-                yield pd.DataFrame(rows, columns=["anchor", "variant", "windows"])
+            windows = [
+                data[a : b + length]
+                for data, first, last in zip(batch["bytes"], batch["first"], batch["last"])
+                for a, b in zip(first.tolist(), last.tolist())
+            ]
+            keys = {name: np.concatenate(batch[name].to_numpy()) for name in ("anchor", "variant")} if len(batch) else {}
+            yield pd.DataFrame({**keys, "windows": windows}, columns=["anchor", "variant", "windows"])
 
     def find_repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def solve(rows: pd.DataFrame) -> pd.DataFrame:
@@ -156,7 +160,7 @@ def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
     )
     found = (
         texts.join(listed, "text_id")
-        .select("bytes", "anchors")
+        .select("bytes", *(F.col(f"anchors.{c}").alias(c) for c in ("anchor", "variant", "first", "last")))
         .mapInPandas(cut_windows, "anchor long, variant long, windows binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor")

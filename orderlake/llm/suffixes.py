@@ -18,6 +18,15 @@ _IN_MEMORY = 1 << 16  # bytes of a queue's range that wait in memory before they
 _SPREAD = 4  # a text of n symbols has sqrt(n) / _SPREAD ranges
 
 
+def _order(keys: np.ndarray) -> np.ndarray:
+    """A stable sorting order; close keys are sorted by their digits, which takes linear time."""
+    if len(keys) > 64:
+        low = keys.min()
+        if keys.max() - low < 1 << 16:
+            keys = (keys - low).astype(np.uint16)
+    return np.argsort(keys, kind="stable")
+
+
 class _Queue:
     """Suffix positions by symbol, first come first served; full ranges of symbols go to disk."""
 
@@ -36,7 +45,7 @@ class _Queue:
         if not len(positions):
             return
         to = self.range_of[self.symbols[positions]]
-        order = np.argsort(to, kind="stable")
+        order = _order(to)
         positions, to = positions[order], to[order]
         bounds = [0, *(np.flatnonzero(to[1:] != to[:-1]) + 1).tolist(), len(to)]
         for start, end in zip(bounds, bounds[1:]):
@@ -73,7 +82,7 @@ def _induce(symbols: np.ndarray, wanted: np.ndarray, seeds: np.ndarray, first: n
         mine = [queue.pop_range(at), seeded.pop_range(at)]
         pending = np.concatenate(mine)
         keys = 2 * symbols[pending] + np.repeat([0, 1], [len(m) for m in mine])
-        order = np.argsort(keys, kind="stable")
+        order = _order(keys)
         pending, keys = pending[order], keys[order]
         while len(pending):
             going = np.flatnonzero(passes[pending])
@@ -94,7 +103,7 @@ def _induce(symbols: np.ndarray, wanted: np.ndarray, seeds: np.ndarray, first: n
             if back.any():
                 pending = np.concatenate([pending, before[back]])
                 keys = np.concatenate([keys, 2 * symbols[before[back]]])
-                order = np.argsort(keys, kind="stable")
+                order = _order(keys)
                 pending, keys = pending[order], keys[order]
     return np.concatenate(out) if out else np.zeros(0, dtype=np.int64)
 
@@ -118,7 +127,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
 
     The end of the text counts as smaller than every symbol.
     """
-    symbols = np.asarray(symbols, dtype=np.int64)
+    symbols = np.asarray(symbols, dtype=np.int32)
     n = len(symbols)
     if n < 2:
         return np.arange(n)
@@ -135,7 +144,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
         return falling, _induce(flipped, rises, falling[::-1], np.zeros(0, dtype=np.int64))[::-1]
 
     if len(minima) > 1:
-        _, rising = from_seeds(minima[np.argsort(symbols[minima], kind="stable")])
+        _, rising = from_seeds(minima[_order(symbols[minima])])
         is_minimum = np.zeros(n, dtype=bool)
         is_minimum[minima] = True
         ordered = rising[is_minimum[rising]]
@@ -152,4 +161,4 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     falling, rising = from_seeds(minima)
     both = np.concatenate([falling, rising])
     keys = 2 * symbols[both] + np.repeat([0, 1], [len(falling), len(rising)])
-    return both[np.argsort(keys, kind="stable")]
+    return both[_order(keys)]
