@@ -58,14 +58,14 @@ def cut_pieces(
 
     Returns per piece ``doc_id``, ``piece`` (from 0), ``start`` (the document's
     ids before it), ``length``, ``ids_crc32`` (of the little-endian unsigned
-    32-bit ids) and, with ``with_ids``, the ``ids``. A longer document's first
+    32-bit ids) and, with ``with_ids``, those bytes as ``ids``. A longer document's first
     piece takes what does not fill a whole one. A null text is empty: its one
     piece holds ``end`` alone. ``tokenizer`` is the path of a JSON definition
     that the driver can read.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    ids_type = ", ids array<int>" if with_ids else ""
+    ids_type = ", ids binary" if with_ids else ""
 
     @F.pandas_udf(f"array<struct<piece int, start long, length long, ids_crc32 long{ids_type}>>")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -78,7 +78,7 @@ def cut_pieces(
             found = []
             for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 row = {"piece": i, "start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[a:b])}
-                found.append(row | {"ids": ids[a:b].astype(np.int32)} if with_ids else row)
+                found.append(row | {"ids": ids[a:b].tobytes()} if with_ids else row)
             return found
 
         for batch in batches:

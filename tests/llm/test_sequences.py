@@ -48,10 +48,10 @@ def test_pieces_have_the_tokenizer_s_ids_and_are_packed_without_gaps(spark):
     for i, text in enumerate(texts):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         mine = sorted((r for r in packed if r["doc_id"] == i), key=lambda r: r["piece"])
-        assert [x for r in mine for x in r["ids"]] == ids
+        assert np.frombuffer(b"".join(r["ids"] for r in mine), dtype="<u4").tolist() == ids
         assert [r["start"] for r in mine] == [sum(p["length"] for p in mine[:k]) for k in range(len(mine))]
         assert all(r["length"] == 256 for r in mine[1:])
-        assert all(r["ids_crc32"] == zlib.crc32(np.array(r["ids"], dtype="<u4").tobytes()) for r in mine)
+        assert all(r["ids_crc32"] == zlib.crc32(r["ids"]) for r in mine)
     sequences = {}
     for r in packed:
         sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
