@@ -18,8 +18,10 @@ from orderlake.functions.ids import GUID_ANY_CASE_PATTERN
 _INTEGRAL = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 _NUMBER_TEXT = r"^\s*-?\d+(\.\d+)?([eE][+-]?\d+)?\s*$"
 _INTEGER_TEXT = r"^\s*-?\d+\s*$"
-# A local date-time followed by an optional UTC offset (Z or +hh:mm).
-_OFFSET_DATE = r"^(.*\d[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)(Z|z|[+-]\d{2}:?\d{2})$"
+# A plain number with a digit other than 0 behind its second decimal.
+_FINER_THAN_CENTS = r"^[^eE]*\.\d{2}\d*[1-9]\d*\s*$"
+# A full local date-time, and its UTC offset if it has one (Z, +hh, +hhmm or +hh:mm).
+_DATE_TIME = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)(Z|z|[+-]\d{2}(?::?\d{2})?)?\z"
 
 
 def object_map(v: Column) -> Column:
@@ -48,7 +50,8 @@ def _kind(v: Column) -> Column:
 
 def read_guid(v: Column) -> tuple[Column, Column]:
     text = F.try_variant_get(v, "$", "string")
-    ok = (_kind(v) == "STRING") & text.rlike(GUID_ANY_CASE_PATTERN)
+    # the length also rules out a line end behind the id
+    ok = (_kind(v) == "STRING") & text.rlike(GUID_ANY_CASE_PATTERN) & (F.length(text) == 36)
     return F.when(ok, F.lower(text)), v.isNotNull() & ~F.coalesce(ok, F.lit(False))
 
 
@@ -68,7 +71,7 @@ def read_money(v: Column, dtype: str) -> tuple[Column, Column]:
     )
     exact = F.try_variant_get(v, "$", "decimal(38,10)")
     value = exact.try_cast(dtype)
-    ok = numeric & exact.isNotNull() & (exact == F.round(exact, 2)) & value.isNotNull()
+    ok = numeric & (exact == F.round(exact, 2)) & ~text.rlike(_FINER_THAN_CENTS) & value.isNotNull()
     return F.when(ok, value), v.isNotNull() & ~F.coalesce(ok, F.lit(False))
 
 
@@ -84,19 +87,16 @@ def read_int(v: Column) -> tuple[Column, Column]:
 def parse_wall_time(text: Column) -> Column:
     """ISO date-time text to UTC wall time (``timestamp_ntz``).
 
-    Text without an offset is taken as given; text with ``Z`` or ``+hh:mm``
-    is shifted to UTC. Independent of the session time zone.
+    Text without an offset is taken as given; text with ``Z``, ``+hh`` or
+    ``+hh:mm`` is shifted to UTC. Anything but a full date-time in one of these
+    forms gives null. Independent of the session time zone.
     """
-    has_offset = text.rlike(_OFFSET_DATE)
-    local = F.when(has_offset, F.regexp_extract(text, _OFFSET_DATE, 1)).otherwise(text)
-    offset = F.regexp_extract(text, _OFFSET_DATE, 2)
-    digits = F.regexp_replace(offset, "[^0-9]", "")
-    minutes = F.when(
-        has_offset & (F.length(digits) == 4),
-        F.when(F.startswith(offset, F.lit("-")), F.lit(-1)).otherwise(F.lit(1))
-        * (F.substring(digits, 1, 2).cast("int") * 60 + F.substring(digits, 3, 2).cast("int")),
-    ).otherwise(F.lit(0))
-    wall = local.try_cast("timestamp_ntz")
+    offset = F.regexp_extract(text, _DATE_TIME, 2)
+    digits = F.rpad(F.regexp_replace(offset, "[^0-9]", ""), 4, "0")
+    minutes = F.when(F.startswith(offset, F.lit("-")), F.lit(-1)).otherwise(F.lit(1)) * (
+        F.substring(digits, 1, 2).cast("int") * 60 + F.substring(digits, 3, 2).cast("int")
+    )
+    wall = F.when(text.rlike(_DATE_TIME), F.regexp_extract(text, _DATE_TIME, 1)).try_cast("timestamp_ntz")
     return wall - F.make_dt_interval(F.lit(0), F.lit(0), minutes, F.lit(0).cast("decimal(18,6)"))
 
 

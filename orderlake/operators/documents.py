@@ -15,8 +15,12 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from orderlake.schema import LINES, ORDER, ORDER_COLUMNS, camel_case, pascal_case, renamed
 
-# Microsecond ISO-8601 without offset, as order dates are written out.
-ORDER_DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+def _wall_time_text(time: Column) -> Column:
+    """ISO-8601 to microseconds, without an offset and without a detour by the session's zone."""
+    text = time.cast("string")
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
+
 
 # Stored documents: PascalCase keys; the date read as text (it may carry
 # seven fractional digits, which a timestamp reader would reject).
@@ -133,7 +137,7 @@ def order_document(orders: DataFrame, naming=camel_case) -> Column:
     target = renamed(ORDER, naming)
     date_key = naming("order_date")
     doc = F.struct(*[F.col(c) for c in ORDER_COLUMNS]).cast(target)
-    doc = doc.withField(date_key, F.date_format(F.col("order_date"), ORDER_DATE_FORMAT))
+    doc = doc.withField(date_key, _wall_time_text(F.col("order_date")))
     return F.to_json(doc, {"ignoreNullFields": "false"})
 
 

@@ -314,7 +314,8 @@ def apply_defaults(
             .otherwise(lines_total("order_products"))
             .cast(ORDER_MONEY),
             "order_date": F.when(F.col("has_date"), F.col("order_date")).otherwise(
-                F.lit(now).cast("timestamp_ntz")
+                # as text: a Python time would be read in the host's zone
+                F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
             ),
             "status": F.when(F.col("has_status"), F.col("status")).otherwise(F.lit("Pending")),
         }
@@ -358,11 +359,15 @@ def resolve_duplicates(
         .agg(F.max("_stored").alias("_in_store"), F.min("_first").alias("_first"))
         .where(F.col("_first").isNotNull())
     )
-    joined = classified.join(owners, (id_key("id") == F.col("_k")) & usable, "left")
-    duplicate = usable & (F.col("_in_store") | (F.col("_first.k") != F.col(key_col)))
-    return joined.withColumn(
-        "reject_reason", F.when(_flag(duplicate), F.lit("duplicate_id")).otherwise(F.col("reject_reason"))
-    ).drop("_k", "_in_store", "_first")
+    duplicate = F.col("_in_store") | (F.col("_first.k") != F.col(key_col))
+    checked = (
+        classified.where(usable)
+        .join(owners, id_key("id") == F.col("_k"), "left")
+        .withColumn("reject_reason", F.when(_flag(duplicate), F.lit("duplicate_id")))
+        .drop("_k", "_in_store", "_first")
+    )
+    # rows without an id to check stay out of the join: they would all meet in one task
+    return checked.unionByName(classified.where(~usable))
 
 
 def duplicate_order_ids(

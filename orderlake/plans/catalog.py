@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from orderlake.operators import documents, ingest, lookup, nesting, quality, reports, totals
 from orderlake.plans import jobs
 from orderlake.plans.saved_queries import run_query
-from orderlake.schema import ORDER_COLUMNS, camel_case, pascal_case
-from orderlake.session import new_run_dir
+from orderlake.schema import ORDER_COLUMNS, ORDER_REQUEST, camel_case, pascal_case
+from orderlake.session import is_folder, new_run_dir, path_exists
 from orderlake.sources.store import OrderStore
-from orderlake.sources.tables import read_table
+from orderlake.sources.tables import read_table, table_path
 from orderlake.streaming import ingest_stream
 
 # The lookup id of the service's sample request; no stored order has it.
@@ -33,8 +33,15 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, base: str, run_dir: str) -> OrderStore:
-    """A store seeded with the stored orders, writing under ``run_dir``."""
-    return OrderStore(spark, f"{run_dir}/store", seed=_t(spark, base, "stored_orders"))
+    """A store seeded with the stored orders, if there are any, writing under ``run_dir``."""
+    stored = path_exists(spark, table_path(base, "stored_orders"))
+    return OrderStore(spark, f"{run_dir}/store", seed=_t(spark, base, "stored_orders") if stored else None)
+
+
+def _landed_requests(spark: SparkSession, base: str) -> tuple[str, str | None]:
+    """Stream source of the request table: its folder of files, or the folder and name of its one file."""
+    path = table_path(base, "order_requests")
+    return (path, None) if is_folder(spark, path) else (base, "order_requests.parquet")
 
 
 def _tz(spark: SparkSession) -> str:
@@ -362,13 +369,14 @@ def write_receipt(spark: SparkSession, base: str) -> DataFrame:
 
 def _run_ingest_stream(spark: SparkSession, base: str) -> ingest_stream.StreamOutputs:
     run_dir = new_run_dir(spark, "stream_ingest")
+    source, glob = _landed_requests(spark, base)
     query, outputs = ingest_stream.start_ingest_stream(
         spark,
-        base,
+        source,
         _store(spark, base, run_dir),
         f"{run_dir}/out",
         f"{run_dir}/checkpoint",
-        glob="order_requests.parquet",
+        glob=glob,
         partitions=ingest_stream.default_stream_partitions(spark),
     )
     query.awaitTermination()
@@ -388,16 +396,19 @@ def stream_ingest_monitor(spark: SparkSession, base: str) -> DataFrame:
 def stream_dedupe_requests(spark: SparkSession, base: str) -> DataFrame:
     """The landed requests streamed with redeliveries dropped."""
     run_dir = new_run_dir(spark, "stream_dedupe")
+    source, glob = _landed_requests(spark, base)
     query = ingest_stream.start_dedupe_stream(
         spark,
-        base,
+        source,
         f"{run_dir}/out",
         f"{run_dir}/checkpoint",
-        glob="order_requests.parquet",
+        glob=glob,
         partitions=ingest_stream.default_stream_partitions(spark),
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{run_dir}/out")
+    if not path_exists(spark, f"{run_dir}/out"):  # nothing has landed
+        return _t(spark, base, "order_requests").limit(0)
+    return spark.read.schema(ORDER_REQUEST).parquet(f"{run_dir}/out")
 
 
 def run_saved_query(spark: SparkSession, base: str, name: str = "get_orders", params: dict | None = None) -> DataFrame:

@@ -55,21 +55,22 @@ def classify_for_store(
 ) -> DataFrame:
     """Every distinct request with its reason and, if accepted, its order.
 
-    With ``staging`` (a folder), the parsed requests are written there once
-    and the rest of the work reads them back: the JSON is parsed a single
-    time, and the candidate ids can be counted cheaply to decide whether
-    they are broadcast against the store.
+    Orders get their ids before the check against the store, so a request
+    ingested before is refused even if its id was made here. With ``staging``
+    (a folder), the parsed requests are written there once and the rest of the
+    work reads them back: the JSON is parsed a single time, new ids are fixed,
+    and the candidate ids can be counted cheaply to decide whether they are
+    broadcast against the store.
     """
-    classified = classify_requests(dedupe_requests(requests.select(*REQUEST_COLUMNS)))
+    parsed = classify_requests(dedupe_requests(requests.select(*REQUEST_COLUMNS)))
+    classified = apply_defaults(parsed, id_expr=id_expr, now=now).select(*REQUEST_COLUMNS, *ORDER_COLUMNS, "reject_reason")
     broadcast_rows = None
     if staging is not None:
         spark = requests.sparkSession
         classified.write.mode("overwrite").parquet(staging)
         classified = spark.read.parquet(staging)
         broadcast_rows = CANDIDATE_BROADCAST_ROWS
-    resolved = resolve_duplicates(classified, stored_ids, broadcast_rows=broadcast_rows)
-    defaulted = apply_defaults(resolved, id_expr=id_expr, now=now)
-    return defaulted.select(*REQUEST_COLUMNS, *ORDER_COLUMNS, "reject_reason")
+    return resolve_duplicates(classified, stored_ids, broadcast_rows=broadcast_rows)
 
 
 def ingest_requests(
@@ -137,7 +138,7 @@ def migrate_flat_to_store(
     duplicates rows.
     """
     labels = headers.select("batch_id").distinct()
-    elsewhere = store.read().join(labels, "batch_id", "left_anti").select(id_key("id").alias("_sk"))
+    elsewhere = store.read_outside(labels).select(id_key("id").alias("_sk"))
     orphans = Observation("migrate_orphan_lines")
     nested = nest_orders(headers, lines, products, orphans=orphans)
     fresh = nested.join(elsewhere, id_key("id") == F.col("_sk"), "left_anti").select(*STORED_ORDER.fieldNames())
@@ -167,14 +168,16 @@ def insert_orders(
     """Store the orders returned by insert calls as a new batch.
 
     The results are rebuilt from their fragments and decoded strictly (no
-    defaults). An id already stored (outside this batch), or repeating the
-    id of an earlier result (smaller result_id), is refused.
+    defaults). Text that is no JSON object is refused, and so is an id already
+    stored (outside this batch) or repeating the id of an earlier result
+    (smaller result_id).
     """
     out_dir = out_dir.rstrip("/")
     docs = reassemble(fragments).where(
         (F.col("procedure_name") == F.lit(procedure)) & F.col("complete") & (F.col("document") != F.lit(""))
     )
-    decoded = decode_objects(docs.select("result_id", "document")).where(F.col("found"))
+    readable = F.coalesce(F.startswith(F.schema_of_variant(F.try_parse_json("document")), F.lit("OBJECT")), F.lit(False))
+    decoded = decode_objects(docs.select("result_id", "document", readable.alias("_readable"))).where(F.col("found"))
     stored_ids = store.read_excluding(batch_id).select(id_key("id").alias("_k")).distinct()
     first = decoded.where(F.col("id").isNotNull()).groupBy(id_key("id").alias("_k")).agg(
         F.min("result_id").alias("_first")
@@ -186,7 +189,8 @@ def insert_orders(
         .select(
             "result_id",
             *ORDER_COLUMNS,
-            F.when(stored_ids["_k"].isNotNull(), F.lit("already_stored"))
+            F.when(~F.col("_readable"), F.lit("undecodable"))
+            .when(stored_ids["_k"].isNotNull(), F.lit("already_stored"))
             .when(F.col("_first") != F.col("result_id"), F.lit("repeated_id"))
             .alias("refused_reason"),
         )

@@ -53,14 +53,24 @@ class OrderStore:
 
     def read(self, include_batch: bool = True) -> DataFrame:
         """All stored orders; a missing store folder reads as an empty store."""
-        df = self._written()
-        if self.seed is not None:
-            df = self.seed.select(*STORED_ORDER.fieldNames()).unionByName(df)
+        df = self._with_seed(self._written())
         return df if include_batch else df.select(*ORDER_COLUMNS)
 
+    def _with_seed(self, written: DataFrame) -> DataFrame:
+        if self.seed is None:
+            return written
+        return self.seed.select(*STORED_ORDER.fieldNames()).unionByName(written)
+
     def read_excluding(self, batch_id: str) -> DataFrame:
-        """Stored orders outside one batch, so a retried batch ignores itself."""
-        return self.read().where(F.col("batch_id") != F.lit(batch_id))
+        """Stored orders outside one written batch, so a retried batch ignores itself.
+
+        The seed counts whatever its labels are: no write here replaces it.
+        """
+        return self._with_seed(self._written().where(F.col("batch_id") != F.lit(batch_id)))
+
+    def read_outside(self, labels: DataFrame) -> DataFrame:
+        """As :meth:`read_excluding`, for all the ``batch_id`` in ``labels``."""
+        return self._with_seed(self._written().join(labels, "batch_id", "left_anti").select(*STORED_ORDER.fieldNames()))
 
     def read_batch(self, batch_id: str) -> DataFrame:
         path = self.batch_path(batch_id)

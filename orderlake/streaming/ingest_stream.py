@@ -18,42 +18,34 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from orderlake.operators.ingest import run_time
 from orderlake.plans.jobs import QUARANTINE_COLUMNS, REQUEST_COLUMNS, classify_for_store
-from orderlake.schema import ORDER_COLUMNS, ORDER_REQUEST
+from orderlake.schema import ORDER, ORDER_COLUMNS, ORDER_REQUEST
 from orderlake.session import path_exists
 from orderlake.sources.store import OrderStore
 from orderlake.time import utc_date
 
-# By default redeliveries are recognised however late they come (exact state
-# of every request id seen). A delay such as "7 days" bounds the state with a
-# watermark on received_at instead, at the price of dropping requests that
-# land later than that.
-DEFAULT_DEDUPE_DELAY = None
-
 
 def request_stream(
     spark: SparkSession,
     source_path: str,
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
-    dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY,
 ) -> DataFrame:
     """Landed request files (Parquet) as a stream, one row per request id.
 
     Files are read with the fixed request schema. Copies of a request are
-    equal, so keeping the first copy of each request id loses nothing.
+    equal, so keeping the first copy of each request id loses nothing,
+    however late another one lands: the checkpoint remembers every request id.
     """
     reader = spark.readStream.schema(ORDER_REQUEST)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    stream = reader.parquet(source_path).select(*REQUEST_COLUMNS)
-    if dedupe_delay:
-        return stream.withWatermark("received_at", dedupe_delay).dropDuplicatesWithinWatermark(["request_id"])
-    return stream.dropDuplicates(["request_id"])
+    return reader.parquet(source_path).select(*REQUEST_COLUMNS).dropDuplicates(["request_id"])
 
 
 @dataclass
@@ -75,9 +67,11 @@ class StreamOutputs:
         return self.spark.read.parquet(path)
 
     def outcomes(self) -> DataFrame:
+        """Every request so far with its reason; none before the first micro-batch."""
         df = self._read("outcomes")
         if df is None:
-            raise FileNotFoundError("the stream has not completed a micro-batch yet")
+            fields = [ORDER_REQUEST[c] for c in REQUEST_COLUMNS] + [ORDER[c] for c in ORDER_COLUMNS]
+            return self.spark.createDataFrame([], StructType(fields).add("reject_reason", "string"))
         return df
 
     def accepted(self) -> DataFrame:
@@ -179,7 +173,6 @@ def start_ingest_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
-    dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY,
     partitions: int | None = None,
 ) -> tuple[StreamingQuery, StreamOutputs]:
     """Start the ingest stream; returns the query and its output readers.
@@ -191,7 +184,7 @@ def start_ingest_stream(
     if not name.isidentifier():
         raise ValueError(f"stream name must be a plain word: {name!r}")
     outputs = StreamOutputs(spark, out_dir.rstrip("/"), store)
-    requests = request_stream(spark, source_path, glob, max_files_per_trigger, dedupe_delay)
+    requests = request_stream(spark, source_path, glob, max_files_per_trigger)
     writer = requests.writeStream.foreachBatch(make_batch_writer(outputs, name)).option(
         "checkpointLocation", checkpoint
     )
@@ -212,7 +205,6 @@ def start_dedupe_stream(
     glob: str | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY,
     partitions: int | None = None,
 ) -> StreamingQuery:
     """Stream landed requests to a Parquet sink with redeliveries dropped.
@@ -220,7 +212,7 @@ def start_dedupe_stream(
     The file sink's own log makes the output exactly-once; its readers see
     only committed files. ``partitions`` is as for :func:`start_ingest_stream`.
     """
-    requests = request_stream(spark, source_path, glob, max_files_per_trigger, dedupe_delay)
+    requests = request_stream(spark, source_path, glob, max_files_per_trigger)
     writer = requests.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if available_now:
         writer = writer.trigger(availableNow=True)
