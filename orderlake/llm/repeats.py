@@ -21,21 +21,24 @@ from pyspark.sql import functions as F
 from orderlake.llm.staging import stage
 from orderlake.llm.suffixes import suffix_array
 
-_GRAM = 16
 _SYMBOLS = np.random.default_rng(16).integers(0, 2**64, size=256, dtype=np.uint64)
 _SHARD = 1 << 21  # bytes of windows that are sorted together; one anchor's windows always are
 
 
 def _anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors of all windows of a text: hash, first and last window start that share it."""
+    """Anchors of all windows of a text: hash, first and last window start that share it.
+
+    An n-gram is a power of two and at most half a window long: short ones would
+    bring together many windows that have only a phrase in common.
+    """
     mixed = _SYMBOLS[np.frombuffer(text, dtype=np.uint8)]
     size = 1
-    while size < _GRAM:
+    while size * 4 <= length:
         mixed = mixed[:-size] * np.uint64(0x9E3779B97F4A7C15) + (mixed[size:] ^ (mixed[size:] >> np.uint64(29)))
         size *= 2
     mixed ^= mixed >> np.uint64(32)
     low = (mixed & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(mixed), dtype=np.uint64)  # ties: leftmost
-    width, span = length - _GRAM + 1, 1
+    width, span = length - size + 1, 1
     while span * 2 <= width:
         low = np.minimum(low[:-span], low[span:])
         span *= 2
