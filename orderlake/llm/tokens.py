@@ -7,13 +7,23 @@ import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 #: How byte-level BPE splits a text before merging: contractions, words, numbers, other signs, white space.
 BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_PIECE = [
+    StructField("piece", IntegerType()),
+    StructField("start", LongType()),
+    StructField("length", LongType()),
+    StructField("ids_crc32", LongType()),
+]
+_FLUSH = 1 << 18  # ids that a task holds before it passes them on
+
 
 def load_encoder(definition: str) -> Callable[[str], np.ndarray]:
     """A function from text to ids for the JSON ``definition`` of a tokenizer.
@@ -65,23 +75,24 @@ def cut_pieces(
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    ids_type = ", ids binary" if with_ids else ""
+    keyed = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    schema = StructType([keyed.schema["doc_id"], *_PIECE, *([StructField("ids", BinaryType())] if with_ids else [])])
 
-    @F.pandas_udf(f"array<struct<piece int, start long, length long, ids_crc32 long{ids_type}>>")
-    def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = load_encoder(definition.value)
-
-        def one(text: str | None) -> list[dict]:
-            ids = np.append(encode(text or ""), end).astype("<u4")
-            first = (len(ids) - 1) % limit + 1
-            cuts = [0, *range(first, len(ids) + 1, limit)]
-            found = []
-            for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                row = {"piece": i, "start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[a:b])}
-                found.append(row | {"ids": ids[a:b].tobytes()} if with_ids else row)
-            return found
-
+        names = schema.names[1:]
         for batch in batches:
-            yield pd.Series([one(t) for t in batch], dtype=object)
-
-    return docs.select(F.col(doc_id).alias("doc_id"), F.explode(pieces(F.col(text))).alias("x")).select("doc_id", "x.*")
+            owners, found, waiting = [], [], 0
+            for row, text in enumerate(batch.column("text")):
+                ids = np.append(encode(text.as_py() or ""), end).astype("<u4")
+                cuts = [0, *range((len(ids) - 1) % limit + 1, len(ids) + 1, limit)]
+                for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                    owners.append(row)
+                    found.append((i, a, b - a, zlib.crc32(ids[a:b]), ids[a:b].tobytes() if with_ids else None))
+                waiting += len(ids)
+                if waiting >= _FLUSH or row == batch.num_rows - 1:
+                    columns = [pa.array(c, to_arrow_type(schema[n].dataType)) for n, c in zip(names, zip(*found))]
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owners)), *columns], schema.names)
+                    owners, found, waiting = [], [], 0
+
+    return keyed.mapInArrow(pieces, schema)
