@@ -181,8 +181,8 @@ def test_roundtrip_survives_odd_values(spark):
     rows = [
         ("ABCDEF00-0000-4000-8000-000000000001", "Zoë \"Q\" Ñandú", "", None,
          [("00000000-0000-0000-0000-000000000000", Decimal("-3.50"), 0, None),
-          ("b3c7f7a0-0f1a-4f1a-9f1a-0f1a0f1a0f1a", Decimal("12.50"), 2,
-           ("b3c7f7a0-0f1a-4f1a-9f1a-0f1a0f1a0f1b", "  crème brûlée ", Decimal("0.00")))],
+          ("47c8d5e3-0b9a-4f62-b713-95ea2c60d81f", Decimal("12.50"), 2,
+           ("c05e2b9f-71d4-4a38-86fc-1be94d7a3052", "  crème brûlée ", Decimal("0.00")))],
          Decimal("9.00"), dt.datetime(2026, 2, 3, 4, 5, 6, 789012), None, "batch-2026-02-03"),
         ("abcdef00-0000-4000-8000-000000000002", None, None, "555", [], Decimal("0.00"),
          dt.datetime(2026, 12, 31, 23, 59, 59), "Pending", "batch-2026-12-31"),

@@ -72,9 +72,9 @@ def test_classification_matches_rules(spark, data_dir, scale):
 
 def test_edge_bodies(spark):
     # Made-up request bodies, one per rule, for this test only.
-    line = '{"id":"B3C7F7A0-0F1A-4F1A-9F1A-0F1A0F1A0F1A","price":12.50,"quantity":3}'
+    line = '{"id":"47C8D5E3-0B9A-4F62-B713-95EA2C60D81F","price":12.50,"quantity":3}'
     cases = {
-        1: ('{"customerName":"John Doe","orderProducts":[' + line + ',{"id":"b3c7f7a0-0f1a-4f1a-9f1a-0f1a0f1a0f1b","price":0.10,"quantity":2}]}', None),
+        1: ('{"customerName":"Ines Halvorsen","orderProducts":[' + line + ',{"id":"c05e2b9f-71d4-4a38-86fc-1be94d7a3052","price":0.10,"quantity":2}]}', None),
         2: ('{"customerName":"A","orderProducts":[]}', None),
         3: ('{"customerName":"A"}', "missing_lines"),
         4: ('{"customerName":"A","orderProducts":null}', "missing_lines"),
@@ -95,7 +95,7 @@ def test_edge_bodies(spark):
         19: ('{"orderProducts":[]}{"a":1}', "malformed_json"),
         20: ('{"status":null,"orderProducts":[]}', None),
         21: ('{"orderDate":"2026-03-14T18:19:14+02:00","orderProducts":[]}', None),
-        22: ('{"orderProducts":[{"price":-3.00,"product":{"id":"b3c7f7a0-0f1a-4f1a-9f1a-0f1a0f1a0f1a","name":"Crème","price":9.99}}]}', None),
+        22: ('{"orderProducts":[{"price":-3.00,"product":{"id":"47c8d5e3-0b9a-4f62-b713-95ea2c60d81f","name":"Crème","price":9.99}}]}', None),
         23: ('{"orderProducts":[{"quantity":true}]}', "bad_value"),
         24: ('{"orderProducts":[5]}', "bad_value"),
         25: ('{"totalPrice":1,"orderProducts":[' + line + ']}', None),
@@ -112,7 +112,7 @@ def test_edge_bodies(spark):
     assert got[20]["status"] is None and got[20]["has_status"]
     assert got[21]["order_date"] == dt.datetime(2026, 3, 14, 16, 19, 14)
     assert got[22]["order_products"][0]["price"] == Decimal("-3.00")
-    assert got[1]["order_products"][0]["id"] == "b3c7f7a0-0f1a-4f1a-9f1a-0f1a0f1a0f1a"
+    assert got[1]["order_products"][0]["id"] == "47c8d5e3-0b9a-4f62-b713-95ea2c60d81f"
 
     defaulted = {r["request_id"]: r for r in ingest.apply_defaults(
         ingest.classify_requests(df).where("reject_reason is null")

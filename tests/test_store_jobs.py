@@ -21,16 +21,19 @@ def _requests_df(spark, rows):
     )
 
 
-# A made-up order in the shape a client posts: PascalCase, all eight fields.
-SAMPLE_ORDER = (
-    '{"Id":"8f0d2c1e-5b7a-4c3d-9e2f-1a2b3c4d5e6f","CustomerName":"John Doe","CustomerAddress":"123 Main St",'
-    '"CustomerPhoneNumber":"555-555-5555","OrderProducts":['
-    '{"Id":"0d8b9a2c-1e3f-4a5b-8c7d-6e5f4a3b2c1d","Price":12.50,"Quantity":1,"Product":'
-    '{"Id":"b3c7f7a0-0f1a-4f1a-9f1a-0f1a0f1a0f1a","Name":"Test Product","Price":12.50}},'
-    '{"Id":"1e9c0b3d-2f4a-4b6c-9d8e-7f6a5b4c3d2e","Price":12.50,"Quantity":1,"Product":'
-    '{"Id":"b3c7f7a0-0f1a-4f1a-9f1a-0f1a0f1a0f1b","Name":"Test Product","Price":12.50}}],'
-    '"TotalPrice":25.00,"OrderDate":"2026-01-05T10:00:00","Status":"Pending"}'
-)
+# An order made up for these tests: PascalCase, all eight fields, one line without a product.
+SAMPLE_ORDER = """{
+  "Id": "5a7e4410-92cd-4be6-8d05-c2f1907be364", "Status": "Pending", "OrderDate": "2026-01-05T10:00:00",
+  "CustomerName": "Ines Halvorsen", "CustomerAddress": "Harbour Lane 8, rear door", "CustomerPhoneNumber": "+47 000 00 017",
+  "OrderProducts": [
+    {"Id": "e19b7c02-6f38-4d21-a5c4-70d2be8391fa", "Price": 18.40, "Quantity": 2,
+     "Product": {"Id": "47c8d5e3-0b9a-4f62-b713-95ea2c60d81f", "Name": "Leek soup", "Price": 9.20}},
+    {"Id": "2d60fa95-c843-4e17-9b2e-d3517c08a6be", "Price": 3.75, "Quantity": 1,
+     "Product": {"Id": "c05e2b9f-71d4-4a38-86fc-1be94d7a3052", "Name": "Rye bread", "Price": 3.75}},
+    {"Id": "93f4172e-a5bd-4c80-b6d9-08e7c25b41fd", "Price": -2.00, "Quantity": 1, "Product": null}
+  ],
+  "TotalPrice": 20.15
+}"""
 
 
 def _validation_rows(store):
@@ -46,7 +49,7 @@ def test_post_then_list_and_validate(spark, tmp_dir):
     assert result.rows_written == 1
     listed = store.read(include_batch=False).collect()
     assert len(listed) == 1
-    assert listed[0]["customer_name"] == "John Doe" and str(listed[0]["total_price"]) == "25.00"
+    assert listed[0]["customer_name"] == "Ines Halvorsen" and str(listed[0]["total_price"]) == "20.15"
     assert _validation_rows(store) == 0
 
 
