@@ -86,23 +86,20 @@ def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
 
     def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            long = batch[batch["bytes"].map(len) >= length]
-            if len(long):
-                keys, first, last = zip(*(_anchors(text, length) for text in long["bytes"]))
-                variants = [
-                    xxhash.xxh3_64_intdigest(text[a : b + length])
-                    for text, firsts, lasts in zip(long["bytes"], first, last)
-                    for a, b in zip(firsts.tolist(), lasts.tolist())
-                ]
-                yield pd.DataFrame(
-                    {
-                        "text_id": np.repeat(long["text_id"].to_numpy(), [len(k) for k in keys]),
-                        "anchor": np.concatenate(keys),
-                        "variant": np.array(variants, dtype=np.uint64).view(np.int64),
-                        "first": np.concatenate(first),
-                        "last": np.concatenate(last),
-                    }
-                )
+            found = []
+            for text_id, text in zip(batch["text_id"], batch["bytes"]):
+                if len(text) < length:
+                    continue
+                keys, first, last = _anchors(text, length)
+                hashes = [xxhash.xxh3_64_intdigest(text[a : b + length]) for a, b in zip(first.tolist(), last.tolist())]
+                variants = np.array(hashes, dtype=np.uint64).view(np.int64)
+                # a text that goes round in circles has one anchor many times in a row: one row stands for them all
+                at = np.append(0, np.flatnonzero((keys[1:] != keys[:-1]) | (variants[1:] != variants[:-1])) + 1)
+                ends = np.append(at[1:], len(keys))
+                found.append((np.full(len(at), text_id, dtype=object), keys[at], variants[at], first[at], last[at], last[ends - 1], ends - at))
+            if found:
+                names = ["text_id", "anchor", "variant", "first", "last", "until", "n"]
+                yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*found)))))
 
     def cut_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -143,19 +140,19 @@ def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
 
     same, alike = Window.partitionBy("anchor"), Window.partitionBy("anchor", "variant")
     anchors = texts.select("text_id", "bytes").mapInPandas(
-        find_anchors, "text_id binary, anchor long, variant long, first int, last int"
+        find_anchors, "text_id binary, anchor long, variant long, first int, last int, until int, n long"
     )
     shared = stage(
-        anchors.withColumn("all", F.count("*").over(same))
+        anchors.withColumn("all", F.sum("n").over(same))
         .where("all > 1")
-        .withColumn("times", F.count("*").over(alike))
+        .withColumn("times", F.sum("n").over(alike))
         .withColumn("place", F.row_number().over(alike.orderBy("text_id", "first")))
         .withColumn("open", F.min("times").over(same) == 1)
-        .drop("all"),
+        .drop("all", "n"),
         "anchors",
     )
     # equal windows repeat each other; only where some have no equal is there anything to sort
-    whole = shared.where("times > 1").select("text_id", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+    whole = shared.where("times > 1").select("text_id", F.col("first").alias("start"), (F.col("until") + length).alias("end"))
     listed = (
         shared.where("open and place = 1")
         .groupBy("text_id")
