@@ -184,3 +184,109 @@ def line_price_drift(lines: DataFrame, products: DataFrame) -> DataFrame:
         F.min("price").alias("min_line_price"),
         F.max("price").alias("max_line_price"),
     ).select("product_id", "lines", "off_catalog_lines", "min_line_price", "max_line_price", "catalog_price")
+
+
+def line_price_drift_monthly(lines: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`line_price_drift` per month of the order's date, to see when prices moved.
+
+    Lines whose order is not in ``headers`` are left out too.
+    """
+    priced = distinct_lines(lines).join(catalog_by_key(products), id_key("product_id") == F.col("_pk"))
+    months = headers.select(id_key("id").alias("_order"), month_start("order_date").alias("order_month"))
+    known = priced.join(months, id_key("order_id") == F.col("_order"))
+    catalog_price = F.col("_product.price")
+    return known.groupBy(F.col("_product.id").alias("product_id"), "order_month", catalog_price.alias("catalog_price")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("price") != catalog_price, F.lit(1))).alias("changed_lines"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    )
+
+
+def phone_key(phone: Column) -> Column:
+    """The digits of a phone number without the country code 1; null without digits."""
+    digits = F.regexp_replace(phone, "[^0-9]", "")
+    return F.when(digits.rlike("^1[0-9]{10}$"), F.substring(digits, 2, 10)).when(digits != "", digits)
+
+
+def customer_directory(headers: DataFrame, stored: DataFrame) -> DataFrame:
+    """Customers by phone number: latest name and address, number of orders and spending.
+
+    Orders without a phone number share one row, which names nobody. They are
+    first summed per phone and order time, so the walk-in customer's many
+    orders never meet in one task.
+    """
+    columns = ["id", "customer_name", "customer_address", "customer_phone_number", "total_price", "order_date"]
+    orders = stored.select(*columns, F.lit(0).alias("_source")).unionByName(headers.select(*columns, F.lit(1).alias("_source")))
+    person = F.struct("customer_name", "customer_address")
+    by_time = orders.groupBy(phone_key(F.col("customer_phone_number")).alias("phone"), "order_date").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("total_price").alias("spent"),
+        F.min_by(person, F.struct("id", "_source")).alias("person"),
+    )
+    latest = F.max_by("person", "order_date")
+    named = lambda field: F.when(F.col("phone").isNotNull(), latest.getField(field)).alias(field)
+    return by_time.groupBy("phone").agg(
+        named("customer_name"),
+        named("customer_address"),
+        F.sum("n").alias("orders"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+        F.sum("spent").cast("decimal(38,2)").alias("spent"),
+    )
+
+
+def dishes_ordered_together(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Pairs of dishes that share an order, with the orders that hold both and each.
+
+    Repeated lines count once. Only an order's distinct dishes are gathered:
+    however many lines it has, they are no more than the menu holds. Pairs are
+    counted before they are shuffled, so a dish in very many orders is no burden.
+    """
+    ordered = lines.select(id_key("order_id").alias("order"), id_key("product_id").alias("dish")).unionByName(
+        stored.select(id_key("id").alias("order"), F.explode("order_products.product.id").alias("dish")).withColumn("dish", id_key("dish"))
+    )
+    baskets = ordered.where(F.col("dish").isNotNull()).groupBy("order").agg(F.array_sort(F.collect_set("dish")).alias("dishes"))
+    each = baskets.select(F.explode("dishes").alias("dish")).groupBy("dish").agg(F.count(F.lit(1)).alias("n"))
+    following = F.slice("dishes", F.col("at") + 2, F.size("dishes"))
+    pairs = (
+        baskets.select("dishes", F.posexplode("dishes").alias("at", "dish_a"))
+        .select("dish_a", F.explode(following).alias("dish_b"))
+        .groupBy("dish_a", "dish_b")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    return (
+        pairs.join(each.select(F.col("dish").alias("dish_a"), F.col("n").alias("orders_a")), "dish_a")
+        .join(each.select(F.col("dish").alias("dish_b"), F.col("n").alias("orders_b")), "dish_b")
+        .select("dish_a", "dish_b", "orders", "orders_a", "orders_b")
+    )
+
+
+def resubmitted_orders(accepted: DataFrame, window_minutes: int = 10) -> DataFrame:
+    """Orders that repeat one received at most ``window_minutes`` before.
+
+    ``accepted`` has ``request_id``, ``received_at``, ``total_price`` as stored
+    and ``content``, equal for requests that ask for the same. Requests are
+    compared within spans of the window's length and with the last one of the
+    span before, so that an order sent very often is spread over many tasks.
+    """
+    micros = F.unix_micros("received_at")
+    length = window_minutes * 60_000_000
+    sent = F.struct("received_at", "request_id")
+    rows = accepted.withColumn("_span", F.floor(micros / length))
+    last = rows.groupBy("content", (F.col("_span") + 1).alias("_span")).agg(F.max(sent).alias("_carried"))
+    in_span = F.lag(sent).over(Window.partitionBy("content", "_span").orderBy("received_at", "request_id"))
+    waited = micros - F.unix_micros("_previous.received_at")
+    return (
+        rows.withColumn("_in_span", in_span)
+        .join(last, ["content", "_span"], "left")
+        .withColumn("_previous", F.coalesce("_in_span", "_carried"))
+        .where(waited <= length)
+        .select(
+            "request_id",
+            "received_at",
+            F.col("_previous.request_id").alias("previous_request_id"),
+            F.floor(waited / 1_000_000).alias("seconds_after"),
+            "total_price",
+        )
+    )

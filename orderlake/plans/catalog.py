@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import documents, ingest, lookup, nesting, quality, reports, totals
+from orderlake.functions.ids import ZERO_GUID
+from orderlake.operators import documents, ingest, lookup, nesting, quality, reports, totals, unreadable
 from orderlake.plans import jobs
 from orderlake.plans.saved_queries import run_query
 from orderlake.schema import ORDER_COLUMNS, ORDER_REQUEST, camel_case, pascal_case
@@ -20,8 +21,6 @@ from orderlake.sources.store import OrderStore
 from orderlake.sources.tables import read_table, table_path
 from orderlake.streaming import ingest_stream
 
-# The lookup id of the service's sample request; no stored order has it.
-SAMPLE_LOOKUP_ID = "1d0d0c0a-8b1e-4b0e-9b0e-5b9b0e0d0c0a"
 # Names of the stored queries recorded with each result: the order list,
 # and the two calls that return a single order.
 LIST_PROCEDURE = "dbo.get_orders"
@@ -63,9 +62,10 @@ def list_orders(spark: SparkSession, base: str) -> DataFrame:
     return _store(spark, base, new_run_dir(spark, "list")).read(include_batch=False)
 
 
-def get_order_by_id(spark: SparkSession, base: str, order_id: str = SAMPLE_LOOKUP_ID) -> DataFrame:
-    """The stored order with ``order_id`` (any case, padded) or no row."""
-    return lookup.get_order_by_id(_t(spark, base, "stored_orders"), order_id)
+def get_order_by_id(spark: SparkSession, base: str, order_id: str | None = None) -> DataFrame:
+    """The stored order with ``order_id`` (any case, padded) or no row; by default the one with the smallest id."""
+    stored = _t(spark, base, "stored_orders")
+    return lookup.get_order_by_id(stored, order_id or stored.agg(F.min("id")).first()[0] or ZERO_GUID)
 
 
 def get_orders_by_ids(spark: SparkSession, base: str) -> DataFrame:
@@ -223,6 +223,33 @@ def line_price_drift(spark: SparkSession, base: str) -> DataFrame:
     return reports.line_price_drift(_t(spark, base, "order_lines"), _t(spark, base, "menu_products"))
 
 
+def line_price_drift_monthly(spark: SparkSession, base: str) -> DataFrame:
+    """Per catalog product and order month: lines priced unlike the catalog and the price range."""
+    return reports.line_price_drift_monthly(
+        _t(spark, base, "order_lines"), _t(spark, base, "order_headers"), _t(spark, base, "menu_products")
+    )
+
+
+def customer_directory(spark: SparkSession, base: str) -> DataFrame:
+    """One entry per phone number over all orders: latest name and address, orders, spending."""
+    return reports.customer_directory(_t(spark, base, "order_headers"), _t(spark, base, "stored_orders"))
+
+
+def dishes_ordered_together(spark: SparkSession, base: str) -> DataFrame:
+    """How often each two dishes are in one order."""
+    return reports.dishes_ordered_together(_t(spark, base, "order_lines"), _t(spark, base, "stored_orders"))
+
+
+def resubmitted_orders(spark: SparkSession, base: str, window_minutes: int = 10) -> DataFrame:
+    """Stored requests that repeat another one's order within some minutes, under a new request id."""
+    ingested = _ingest(spark, base)
+    stored = ingested.outcomes.where(F.col("reject_reason").isNull()).select("request_id", "received_at", "total_price")
+    parsed = ingest.parse_orders(ingest.dedupe_requests(_t(spark, base, "order_requests")))
+    sent = F.to_json(F.struct(*[c for c in ORDER_COLUMNS if c != "id"]))
+    contents = parsed.select("request_id", F.sha2(sent, 256).alias("content"))
+    return reports.resubmitted_orders(stored.join(contents, "request_id"), window_minutes)
+
+
 # -- stored-query results ----------------------------------------------------------
 
 
@@ -247,6 +274,14 @@ def decode_order_objects(spark: SparkSession, base: str) -> DataFrame:
     return documents.decode_objects(docs.select("result_id", "procedure_name", "document"))
 
 
+def undecodable_results(spark: SparkSession, base: str) -> DataFrame:
+    """Results that the strict reader fails on, written to a quarantine table with the reason."""
+    out = new_run_dir(spark, "unreadable") + "/quarantine"
+    faulty = unreadable.undecodable_results(reassemble_results(spark, base), (LIST_PROCEDURE,), OBJECT_PROCEDURES)
+    faulty.write.parquet(out)
+    return spark.read.schema(faulty.schema).parquet(out)
+
+
 def results_to_flat_lines(spark: SparkSession, base: str) -> DataFrame:
     """Every line of every decoded result order, with its position."""
     lists = decode_order_lists(spark, base).select("result_id", "array_index", "id", "order_products")

@@ -39,6 +39,9 @@ ORACLE_FILES = {
     "get_orders_by_ids": "orders_by_id_lookup.sql",
     "order_status_counts": "order_status_counts.sql",
     "line_price_drift": "line_price_drift.sql",
+    "line_price_drift_monthly": "line_price_drift_monthly.sql",
+    "customer_directory": "customer_directory.sql",
+    "dishes_ordered_together": "dishes_ordered_together.sql",
 }
 
 

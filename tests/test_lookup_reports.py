@@ -19,10 +19,11 @@ def test_get_order_by_id_any_case(spark, data_dir):
     for typed in (some, some.upper(), f"  {some.upper()} \t"):
         rows = catalog.get_order_by_id(spark, base, typed).collect()
         assert [r["id"] for r in rows] == [some]
-    assert catalog.get_order_by_id(spark, base).count() == 0
+    assert catalog.get_order_by_id(spark, base, "0a0a0a0a-1111-4222-8333-0b0b0b0b0b0b").count() == 0  # made up
+    assert catalog.get_order_by_id(spark, base).count() == 1
 
 
-@pytest.mark.parametrize("bad", ["x", "", "1234", "{1d0d0c0a-8b1e-4b0e-9b0e-5b9b0e0d0c0a}", "1d0d0c0a8b1e4b0e9b0e5b9b0e0d0c0a", None])
+@pytest.mark.parametrize("bad", ["x", "", "1234", "{0a0a0a0a-1111-4222-8333-0b0b0b0b0b0b}", "0a0a0a0a1111422283330b0b0b0b0b0b", None])
 def test_get_order_by_id_rejects_malformed(spark, bad):
     empty = spark.createDataFrame([], "id string")
     with pytest.raises(ValueError):
@@ -30,7 +31,7 @@ def test_get_order_by_id_rejects_malformed(spark, bad):
 
 
 def test_get_order_by_id_pushes_filter(spark, data_dir):
-    df = catalog.get_order_by_id(spark, f"{data_dir}/odd", "1D0D0C0A-8B1E-4B0E-9B0E-5B9B0E0D0C0A")
+    df = catalog.get_order_by_id(spark, f"{data_dir}/odd", "0A0A0A0A-1111-4222-8333-0B0B0B0B0B0B")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThanOrEqual(id" in plan and "LessThanOrEqual(id" in plan
 
