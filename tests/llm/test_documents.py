@@ -4,11 +4,13 @@ import hashlib
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from orderlake.llm import licences
 from orderlake.llm.language import identify_languages, train_language_model
 from orderlake.llm.licences import NOTICES, find_licences
 from orderlake.llm.quality import judge_quality, learn_rules, text_statistics
@@ -122,6 +124,32 @@ def test_licences_are_found_inside_long_texts(spark):
     assert found == set(enumerate(NOTICES))
 
 
+def test_licences_in_other_words(spark):
+    notices = Path(licences.__file__).parent / "notices"
+    full = {name: (notices / f"{name}.txt").read_text("utf-8") for name in ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "MIT", "MPL-2.0")}
+    creative = (notices / "CC-4.0.txt").read_text("utf-8")
+    header = """# This file is part of Sea. Sea is free software: you can redistribute it and/or modify
+        # it under the terms of the GNU General Public License as published by
+        # the Free Software Foundation, either version 3 of the License, or
+        # (at your option) any later version."""
+    cases = [
+        *((f"Copyright 2020 A. Body\n{text}", {name}) for name, text in full.items()),
+        (creative.replace("Creative Commons\nPublic", "Creative Commons Attribution-NonCommercial 4.0 International Public"), {"CC-BY-NC-4.0"}),
+        (header, {"GPL-3.0"}),
+        (header.replace("version 3", "version 2"), set()),
+        (header.replace("GNU General", "GNU Affero General"), set()),
+        ("Licensed under the MIT License", {"MIT"}),
+        ("It is distributed under the terms of the 3-Clause BSD license.", {"BSD-3-Clause"}),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", {"CC-BY-SA-4.0"}),
+        ("available under the GPLv3", {"GPL-3.0"}),
+        ("Developed by MIT under the sea", set()),
+        ("// SPDX-License-Identifier: MIT", {"MIT"}),
+        ("/* SPDX-License-Identifier: (GPL-3.0-or-later WITH GCC-exception-3.1) OR ISC */", {"GPL-3.0", "ISC"}),
+    ]
+    found = find_licences(spark.createDataFrame([(i, text, None, None) for i, (text, _) in enumerate(cases)], SCHEMA)).collect()
+    assert [{r["licence"] for r in found if r["doc_id"] == i} for i in range(len(cases))] == [wanted for _, wanted in cases]
+
+
 def test_languages_of_unseen_texts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
