@@ -55,12 +55,13 @@ def host_links(pages: DataFrame, html: str = "html") -> DataFrame:
     return found.where("src != dst and src != '' and dst != ''").groupBy("src", "dst").agg(F.count("*").alias("n"))
 
 
-def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85, most_rounds: int = 30, close: float = 1e-4) -> DataFrame:
+def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85, close: float = 1e-4) -> DataFrame:
     """Personalised PageRank of ``trust`` along the links and of ``distrust`` against them.
 
     ``seeds`` has ``host`` and its ``trusted`` and ``blocked`` seed weights, each
     adding up to 1 (or to 0 without seeds). Rounds end when both have moved by less
-    than ``close`` in all. Returns every host that a seed reaches.
+    than ``close`` in all and no further host was reached. Returns every host that
+    a seed reaches.
     """
     shares = (
         links.join(links.groupBy("src").agg(F.sum("n").alias("out")), "src")
@@ -70,7 +71,7 @@ def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85, most
     shares = stage(shares, "host-links")
     start = stage(seeds.where("trusted > 0 or blocked > 0"), "host-seeds")
     now = start.select("host", F.col("trusted").alias("trust"), F.col("blocked").alias("distrust"))
-    for _ in range(most_rounds):
+    while True:
         passed = shares.join(now, shares["src"] == now["host"]).select(
             F.col("dst").alias("host"), (damping * F.col("trust") * F.col("down")).alias("trust"), F.lit(0.0).alias("distrust")
         )
@@ -83,11 +84,11 @@ def spread_trust(seeds: DataFrame, links: DataFrame, damping: float = 0.85, most
         sums = [F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")]
         new = stage(kept.unionByName(passed).unionByName(returned).groupBy("host").agg(*sums), "host-trust")
         old = now.select("host", (-F.col("trust")).alias("trust"), (-F.col("distrust")).alias("distrust"))
-        change = new.unionByName(old).groupBy("host").agg(*sums).agg(F.sum(F.abs("trust") + F.abs("distrust"))).first()[0]
+        moved = new.unionByName(old).groupBy("host").agg(*sums, F.count("*").alias("n"))
+        change, reached = moved.agg(F.sum(F.abs("trust") + F.abs("distrust")), F.count_if(F.col("n") == 1)).first()
         now = new
-        if (change or 0) < close:
-            break
-    return now
+        if (change or 0) < close and not reached:
+            return now
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], ratio: float = 1.0, url: str = "url", html: str = "html") -> DataFrame:

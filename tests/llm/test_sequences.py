@@ -181,3 +181,9 @@ def test_trust_fades_along_links(spark):
     found = {r["host"]: (round(r["trust"], 6), round(r["distrust"], 6)) for r in spread_trust(seeds, links).collect()}
     steps = [round(0.15 * 0.85**i, 6) for i in range(4)]
     assert found == {h: (steps[i], steps[3 - i]) for i, h in enumerate("abcd")}
+
+
+def test_trust_reaches_every_linked_host_whatever_counts_as_close(spark):
+    links = spark.createDataFrame([(f"h{i}", f"h{i + 1}", 1) for i in range(4)], "src string, dst string, n long")
+    seeds = spark.createDataFrame([("h0", 1.0, 0.0)], "host string, trusted double, blocked double")
+    assert {r["host"] for r in spread_trust(seeds, links, close=2.0).collect() if r["trust"] > 0} == {f"h{i}" for i in range(5)}
