@@ -33,9 +33,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group.
 
-    A document without an id goes by a hash of its text instead.
+    Different texts under one id are different documents; rows equal in both are
+    one. A document without an id goes by a hash of its text instead.
     """
-    keyed = docs.withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))
+    hashed = F.xxhash64("text")
+    keyed = docs.withColumn("key", F.struct(F.coalesce("doc_id", hashed).alias("id"), hashed.alias("text")))
     groups = near_duplicates(keyed, doc_id="key", shingle=3, max_bits=3)
     first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("key")).distinct()
     return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select(COLUMNS)
