@@ -46,10 +46,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 200 bytes that occur elsewhere; drop documents that nothing is left of.
 
-    A character that a cut divides goes too.
+    A character that a cut divides goes too; texts without a cut stay as they are.
     """
-    whole = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    cut = cut_repeats(docs, length=200).withColumn("text", whole).where(F.trim("text") != "")
+    cut = cut_repeats(docs, length=200, whole_characters=True)
+    left = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept").cast("string"))
+    cut = cut.withColumn("text", left).where(F.trim("text") != "")
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(COLUMNS)
 
 

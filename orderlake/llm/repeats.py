@@ -174,16 +174,25 @@ def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
     return whole.unionByName(partly)
 
 
-def cut_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> DataFrame:
+def cut_repeats(docs: DataFrame, text: str = "text", length: int = 200, whole_characters: bool = False) -> DataFrame:
     """Cut strings of ``length`` bytes that also start elsewhere out of every row's text.
 
     Adds ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``,
     the remaining bytes joined; columns of these names are replaced. What
     repeats is judged on the input, overlaps and the same text included; rows
     with equal texts repeat each other. A null text is empty, and one shorter
-    than ``length`` stays whole.
+    than ``length`` stays whole. With ``whole_characters``, what a cut leaves of a
+    divided UTF-8 character goes too.
     """
 
+    def piece(text: bytes, start: int, end: int) -> bytes:
+        if whole_characters:
+            while start < end and text[start] & 0xC0 == 0x80:
+                start += 1
+            while start < end < len(text) and text[end] & 0xC0 == 0x80:
+                end -= 1
+        return text[start:end]
+
     @F.pandas_udf("struct<n_bytes long, n_removed long, n_spans long, kept binary>")
     def cut(data: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = []
@@ -191,10 +200,10 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> DataF
             kept, at, runs = [], 0, 0
             for start, end in sorted((s["start"], s["end"]) for s in found) if found is not None else []:
                 if start > at or not runs:
-                    kept.append(text[at:start])
+                    kept.append(piece(text, at, start))
                     runs += 1
                 at = max(at, end)
-            kept = b"".join([*kept, text[at:]]) if runs else text
+            kept = b"".join([*kept, piece(text, at, len(text))]) if runs else text
             rows.append((len(text), len(text) - len(kept), runs, kept))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
