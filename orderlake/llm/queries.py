@@ -18,9 +18,11 @@ from orderlake.llm.neighbours import nearest_neighbours
 from orderlake.llm.packing import pack_pieces
 from orderlake.llm.quality import judge_quality, text_statistics
 from orderlake.llm.repeats import cut_repeats
+from orderlake.llm.resampling import resample_to_target
 from orderlake.llm.simhash import near_duplicates
 from orderlake.llm.staging import stage
 from orderlake.llm.tokens import cut_pieces
+from orderlake.llm.word_repeats import cut_repeated_words
 from orderlake.llm.words import count_words
 from orderlake.sources.tables import read_table
 
@@ -89,3 +91,16 @@ def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     pages = read_table(spark, base, "pages")
     return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def repeated_word_runs(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without runs of 35 words that occur elsewhere."""
+    cut = cut_repeated_words(read_table(spark, base, "documents").select("doc_id", "text"), length=35)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, base: str) -> DataFrame:
+    """A weighted draw of a tenth of the longer documents, those likelier that read like the benchmark."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    drawn = resample_to_target(docs, read_table(spark, base, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
