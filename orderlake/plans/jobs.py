@@ -48,29 +48,27 @@ class IngestResult:
 
 def classify_for_store(
     requests: DataFrame,
-    stored_ids: DataFrame,
+    store: OrderStore,
+    outside: Column,
+    staging: str,
     now: _dt.datetime | None = None,
     id_expr: Column | None = None,
-    staging: str | None = None,
 ) -> DataFrame:
     """Every distinct request with its reason and, if accepted, its order.
 
     Orders get their ids before the check against the store, so a request
-    ingested before is refused even if its id was made here. With ``staging``
-    (a folder), the parsed requests are written there once and the rest of the
-    work reads them back: the JSON is parsed a single time, new ids are fixed,
-    and the candidate ids can be counted cheaply to decide whether they are
-    broadcast against the store.
+    ingested before is refused even if its id was made here. Only batches for
+    which ``outside`` holds count as stored. The parsed requests are written to
+    the folder ``staging`` once and the rest of the work reads them back: the
+    JSON is parsed a single time, new ids are fixed, and the store is asked for
+    these ids alone.
     """
     parsed = classify_requests(dedupe_requests(requests.select(*REQUEST_COLUMNS)))
     classified = apply_defaults(parsed, id_expr=id_expr, now=now).select(*REQUEST_COLUMNS, *ORDER_COLUMNS, "reject_reason")
-    broadcast_rows = None
-    if staging is not None:
-        spark = requests.sparkSession
-        classified.write.mode("overwrite").parquet(staging)
-        classified = spark.read.parquet(staging)
-        broadcast_rows = CANDIDATE_BROADCAST_ROWS
-    return resolve_duplicates(classified, stored_ids, broadcast_rows=broadcast_rows)
+    classified.write.mode("overwrite").parquet(staging)
+    classified = requests.sparkSession.read.parquet(staging)
+    wanted = classified.where(F.col("reject_reason").isNull()).select(id_key("id").alias("id"))
+    return resolve_duplicates(classified, store.known_ids(wanted, outside), broadcast_rows=CANDIDATE_BROADCAST_ROWS)
 
 
 def ingest_requests(
@@ -92,8 +90,7 @@ def ingest_requests(
        earlier run of the same batch, counting rows as they are written.
     """
     out_dir = out_dir.rstrip("/")
-    stored_ids = store.read_excluding(batch_id).select("id")
-    outcomes = classify_for_store(requests, stored_ids, now=now, id_expr=id_expr, staging=f"{out_dir}/parsed")
+    outcomes = classify_for_store(requests, store, F.col("batch_id") != F.lit(batch_id), f"{out_dir}/parsed", now=now, id_expr=id_expr)
     outcomes.write.mode("overwrite").parquet(f"{out_dir}/outcomes")
     staged = spark.read.parquet(f"{out_dir}/outcomes")
 
@@ -168,9 +165,9 @@ def insert_orders(
     """Store the orders returned by insert calls as a new batch.
 
     The results are rebuilt from their fragments and decoded strictly (no
-    defaults). Text that is no JSON object is refused, and so is an id already
-    stored (outside this batch) or repeating the id of an earlier result
-    (smaller result_id).
+    defaults). Refused are text that is no JSON object, an order without an id,
+    and an id already stored (outside this batch) or repeating that of an earlier
+    result (smaller result_id).
     """
     out_dir = out_dir.rstrip("/")
     docs = reassemble(fragments).where(
@@ -178,22 +175,20 @@ def insert_orders(
     )
     readable = F.coalesce(F.startswith(F.schema_of_variant(F.try_parse_json("document")), F.lit("OBJECT")), F.lit(False))
     decoded = decode_objects(docs.select("result_id", "document", readable.alias("_readable"))).where(F.col("found"))
-    stored_ids = store.read_excluding(batch_id).select(id_key("id").alias("_k")).distinct()
-    first = decoded.where(F.col("id").isNotNull()).groupBy(id_key("id").alias("_k")).agg(
-        F.min("result_id").alias("_first")
-    )
-    marked = (
-        decoded.join(first, id_key("id") == first["_k"], "left")
-        .drop(first["_k"])
-        .join(stored_ids, id_key("id") == stored_ids["_k"], "left")
-        .select(
-            "result_id",
-            *ORDER_COLUMNS,
-            F.when(~F.col("_readable"), F.lit("undecodable"))
-            .when(stored_ids["_k"].isNotNull(), F.lit("already_stored"))
-            .when(F.col("_first") != F.col("result_id"), F.lit("repeated_id"))
-            .alias("refused_reason"),
-        )
+    decoded.write.mode("overwrite").parquet(f"{out_dir}/decoded")
+    decoded = spark.read.parquet(f"{out_dir}/decoded").withColumn("_k", id_key("id"))
+    with_id = decoded.where(F.col("_k").isNotNull())
+    first = with_id.groupBy("_k").agg(F.min("result_id").alias("_first"))
+    taken = store.known_ids(with_id.select(F.col("_k").alias("id")), F.col("batch_id") != F.lit(batch_id))
+    owners = first.join(taken.select(F.col("id").alias("_k"), F.lit(True).alias("_stored")).distinct(), "_k", "left")
+    marked = decoded.join(owners, "_k", "left").select(
+        "result_id",
+        *ORDER_COLUMNS,
+        F.when(~F.col("_readable"), F.lit("undecodable"))
+        .when(F.col("_k").isNull(), F.lit("missing_id"))
+        .when(F.col("_stored"), F.lit("already_stored"))
+        .when(F.col("_first") != F.col("result_id"), F.lit("repeated_id"))
+        .alias("refused_reason"),
     )
     marked.write.mode("overwrite").parquet(f"{out_dir}/insert_outcomes")
     staged = spark.read.parquet(f"{out_dir}/insert_outcomes")

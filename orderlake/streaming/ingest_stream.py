@@ -139,11 +139,9 @@ def make_batch_writer(outputs: StreamOutputs, name: str):
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         store = outputs.store
-        stored_ids = store.read().where(~F.col("batch_id").rlike(_label_pattern(name, epoch_id))).select("id")
         part = f"epoch={epoch_id:08d}"
-        outcomes = classify_for_store(
-            batch, stored_ids, now=run_time(), staging=f"{outputs.out_dir}/parsed/{part}"
-        )
+        outside = ~F.col("batch_id").rlike(_label_pattern(name, epoch_id))
+        outcomes = classify_for_store(batch, store, outside, f"{outputs.out_dir}/parsed/{part}", now=run_time())
         outcomes.write.mode("overwrite").parquet(f"{outputs.out_dir}/outcomes/{part}")
         staged = spark.read.parquet(f"{outputs.out_dir}/outcomes/{part}")
         staged.where(F.col("reject_reason").isNotNull()).select(*QUARANTINE_COLUMNS).write.mode(
