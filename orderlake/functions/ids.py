@@ -19,7 +19,7 @@ def id_key(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"(?U)^\s+|\s+\z", "")
 
 
 def canonical_guid(c: Column | str) -> Column:
@@ -29,7 +29,8 @@ def canonical_guid(c: Column | str) -> Column:
     hyphens and anything else make the text invalid.
     """
     text = F.lower(strip_ws(F.col(c) if isinstance(c, str) else c))
-    return F.when(text.rlike(GUID_PATTERN), text)
+    # the length rules out a line end behind the id
+    return F.when(text.rlike(GUID_PATTERN) & (F.length(text) == 36), text)
 
 
 def name_based_guid(*parts: Column) -> Column:

@@ -119,8 +119,8 @@ def store_batches(orders: DataFrame) -> DataFrame:
 
 
 def batch_date(batch_id: Column) -> Column:
-    """The YYYY-MM-DD date inside a batch label."""
-    return F.to_date(F.regexp_extract(batch_id, r"(\d{4}-\d{2}-\d{2})", 1))
+    """The YYYY-MM-DD date inside a batch label; null if there is none."""
+    return F.regexp_extract(batch_id, r"(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
 
 
 def late_loaded_orders(headers: DataFrame, stored: DataFrame) -> DataFrame:

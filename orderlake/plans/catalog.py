@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.ids import ZERO_GUID
 from orderlake.operators import documents, ingest, lookup, nesting, quality, reports, totals, unreadable
-from orderlake.plans import jobs
+from orderlake.plans import jobs, rebuild
 from orderlake.plans.saved_queries import run_query
 from orderlake.schema import ORDER_COLUMNS, ORDER_REQUEST, camel_case, pascal_case
 from orderlake.session import is_folder, new_run_dir, path_exists
@@ -245,7 +245,8 @@ def resubmitted_orders(spark: SparkSession, base: str, window_minutes: int = 10)
     ingested = _ingest(spark, base)
     stored = ingested.outcomes.where(F.col("reject_reason").isNull()).select("request_id", "received_at", "total_price")
     parsed = ingest.parse_orders(ingest.dedupe_requests(_t(spark, base, "order_requests")))
-    sent = F.to_json(F.struct(*[c for c in ORDER_COLUMNS if c != "id"]))
+    exact = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    sent = F.to_json(F.struct(*[c for c in ORDER_COLUMNS if c != "id"]), exact)
     contents = parsed.select("request_id", F.sha2(sent, 256).alias("content"))
     return reports.resubmitted_orders(stored.join(contents, "request_id"), window_minutes)
 
@@ -333,6 +334,16 @@ def export_parse_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     return documents.export_parse_roundtrip(_t(spark, base, "stored_orders"))
 
 
+def rebuild_order_store(spark: SparkSession, base: str) -> DataFrame:
+    """A fresh store from stored orders, the flat export, insert results and requests, each order id once."""
+    run_dir = new_run_dir(spark, "rebuild")
+    tables = {
+        t: _t(spark, base, t)
+        for t in ("stored_orders", "order_headers", "order_lines", "menu_products", "result_fragments", "order_requests")
+    }
+    return rebuild.rebuild_store(OrderStore(spark, f"{run_dir}/store"), **tables, out_dir=run_dir).stored
+
+
 def export_flat_tables(spark: SparkSession, base: str) -> DataFrame:
     """The nested store written out as headers, lines and products tables."""
     out = new_run_dir(spark, "export_flat")

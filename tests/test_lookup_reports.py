@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.operators import lookup
+from orderlake.functions.ids import canonical_guid
+from orderlake.operators import lookup, reports
 from orderlake.plans import catalog
 from orderlake.plans.saved_queries import SAVED_QUERIES, query_parameters, run_query
 from orderlake.sources import read_table
@@ -122,3 +123,16 @@ def test_lookup_in_a_written_store(spark, data_dir, tmp_dir):
     assert "PushedFilters" in plan and "GreaterThanOrEqual(id" in plan
     ids = [r["id"] for r in spark.read.parquet(store.batch_path("batch-2026-03-01")).select("id").collect()]
     assert len(ids) == stored.count()
+
+
+@pytest.mark.parametrize("end", ["", " ", "\u0085", "\n", " 　"])
+def test_white_space_behind_a_typed_id_is_no_part_of_it(spark, end):
+    known = "0a0b0c0d-0000-4000-8000-00000000000f"
+    typed = spark.createDataFrame([(known.upper() + end,)], "id string")
+    assert typed.select(canonical_guid("id")).first()[0] == known
+
+
+def test_batches_without_a_date_are_not_late(spark, data_dir):
+    stored = read_table(spark, f"{data_dir}/sf0.001", "stored_orders").withColumn("batch_id", F.lit("batch-ingest"))
+    headers = read_table(spark, f"{data_dir}/sf0.001", "order_headers").limit(0)
+    assert reports.late_loaded_orders(headers, stored).count() == 0
