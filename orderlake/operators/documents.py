@@ -42,8 +42,14 @@ def reassemble(fragments: DataFrame) -> DataFrame:
     """
     grouped = fragments.groupBy("result_id").agg(
         F.min("procedure_name").alias("procedure_name"),
-        F.array_sort(F.collect_set(F.struct("seq", "fragment"))).alias("_pieces"),
+        F.collect_set(F.struct("seq", "fragment")).alias("_pieces"),
     )
+    return join_pieces(grouped)
+
+
+def join_pieces(grouped: DataFrame, *keep: str) -> DataFrame:
+    """As :func:`reassemble`, for results whose distinct ``_pieces`` are together already."""
+    grouped = grouped.withColumn("_pieces", F.array_sort("_pieces"))
     seqs = F.col("_pieces.seq")
     n = F.size("_pieces")
     complete = (
@@ -58,6 +64,7 @@ def reassemble(fragments: DataFrame) -> DataFrame:
         F.size(F.array_distinct(seqs)).alias("fragment_count"),
         F.array_join(F.col("_pieces.fragment"), "").alias("document"),
         F.coalesce(complete, F.lit(False)).alias("complete"),
+        *keep,
     )
 
 

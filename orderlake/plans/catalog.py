@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.ids import ZERO_GUID
-from orderlake.operators import documents, ingest, lookup, nesting, quality, reports, totals, unreadable
+from orderlake.operators import documents, ingest, lookup, nesting, prices, quality, reports, totals, unreadable
 from orderlake.plans import jobs, rebuild
 from orderlake.plans.saved_queries import run_query
 from orderlake.schema import ORDER_COLUMNS, ORDER_REQUEST, camel_case, pascal_case
 from orderlake.session import is_folder, new_run_dir, path_exists
 from orderlake.sources.store import OrderStore
 from orderlake.sources.tables import read_table, table_path
-from orderlake.streaming import ingest_stream
+from orderlake.streaming import ingest_stream, result_stream
 
 # Names of the stored queries recorded with each result: the order list,
 # and the two calls that return a single order.
@@ -37,10 +37,10 @@ def _store(spark: SparkSession, base: str, run_dir: str) -> OrderStore:
     return OrderStore(spark, f"{run_dir}/store", seed=_t(spark, base, "stored_orders") if stored else None)
 
 
-def _landed_requests(spark: SparkSession, base: str) -> tuple[str, str | None]:
-    """Stream source of the request table: its folder of files, or the folder and name of its one file."""
-    path = table_path(base, "order_requests")
-    return (path, None) if is_folder(spark, path) else (base, "order_requests.parquet")
+def _landed(spark: SparkSession, base: str, table: str = "order_requests") -> tuple[str, str | None]:
+    """Stream source of a table: its folder of files, or the folder and name of its one file."""
+    path = table_path(base, table)
+    return (path, None) if is_folder(spark, path) else (base, f"{table}.parquet")
 
 
 def _tz(spark: SparkSession) -> str:
@@ -208,6 +208,11 @@ def store_batches(spark: SparkSession, base: str) -> DataFrame:
     return reports.store_batches(_t(spark, base, "stored_orders"))
 
 
+def line_menu_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Each order line beside the menu price that was valid when it was ordered."""
+    return prices.line_menu_prices(nest_orders(spark, base), _t(spark, base, "stored_orders"))
+
+
 def late_loaded_orders(spark: SparkSession, base: str) -> DataFrame:
     """Orders stored in a batch dated after their order day, with days late."""
     return reports.late_loaded_orders(_t(spark, base, "order_headers"), _t(spark, base, "stored_orders"))
@@ -259,6 +264,23 @@ def reassemble_results(spark: SparkSession, base: str) -> DataFrame:
     return documents.reassemble(_t(spark, base, "result_fragments"))
 
 
+def stream_reassemble_results(spark: SparkSession, base: str, quiet_minutes: int = 10) -> DataFrame:
+    """Whole results rebuilt from a stream of their pieces, each passed on once."""
+    run_dir = new_run_dir(spark, "stream_results")
+    source, glob = _landed(spark, base, "result_fragments")
+    query, outputs = result_stream.start_result_stream(
+        spark,
+        source,
+        f"{run_dir}/out",
+        f"{run_dir}/checkpoint",
+        quiet_minutes,
+        glob=glob,
+        partitions=ingest_stream.default_stream_partitions(spark),
+    )
+    query.awaitTermination()
+    return outputs.results()
+
+
 def _complete_results(spark: SparkSession, base: str) -> DataFrame:
     return documents.reassemble(_t(spark, base, "result_fragments")).where(F.col("complete"))
 
@@ -415,7 +437,7 @@ def write_receipt(spark: SparkSession, base: str) -> DataFrame:
 
 def _run_ingest_stream(spark: SparkSession, base: str) -> ingest_stream.StreamOutputs:
     run_dir = new_run_dir(spark, "stream_ingest")
-    source, glob = _landed_requests(spark, base)
+    source, glob = _landed(spark, base)
     query, outputs = ingest_stream.start_ingest_stream(
         spark,
         source,
@@ -442,7 +464,7 @@ def stream_ingest_monitor(spark: SparkSession, base: str) -> DataFrame:
 def stream_dedupe_requests(spark: SparkSession, base: str) -> DataFrame:
     """The landed requests streamed with redeliveries dropped."""
     run_dir = new_run_dir(spark, "stream_dedupe")
-    source, glob = _landed_requests(spark, base)
+    source, glob = _landed(spark, base)
     query = ingest_stream.start_dedupe_stream(
         spark,
         source,

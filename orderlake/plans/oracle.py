@@ -42,6 +42,7 @@ ORACLE_FILES = {
     "line_price_drift_monthly": "line_price_drift_monthly.sql",
     "customer_directory": "customer_directory.sql",
     "dishes_ordered_together": "dishes_ordered_together.sql",
+    "line_menu_prices": "line_menu_prices.sql",
 }
 
 

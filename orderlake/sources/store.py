@@ -279,8 +279,8 @@ class OrderStore:
         """
         folder = self._next_merge()
         seen = self._notes()
-        counts = orders.groupBy("batch_id").count()
-        labels = self._labels().union(*(m.labels for m in self._merges()), (r["batch_id"] for r in counts.select("batch_id").collect()))
+        counts = _files_by_label(orders).select("batch_id", F.col("orders").alias("count"))
+        labels = self._labels().union(*(m.labels for m in self._merges()), (r["batch_id"] for r in counts.collect()))
         return self._merge(orders, folder, labels, seen, counts, rows_per_file)
 
 
@@ -293,8 +293,10 @@ def _only(rows: DataFrame, valid: frozenset[str], labels: frozenset[str]) -> Dat
 
 
 def _files_by_label(orders: DataFrame) -> DataFrame:
+    """Orders and files of each batch, counted now: what is written later does not change them."""
     per_file = orders.groupBy("batch_id", F.input_file_name().alias("file")).agg(F.count(F.lit(1)).alias("n"))
-    return per_file.groupBy("batch_id").agg(F.sum("n").alias("orders"), F.count(F.lit(1)).alias("files"))
+    counted = per_file.groupBy("batch_id").agg(F.sum("n").alias("orders"), F.count(F.lit(1)).alias("files"))
+    return orders.sparkSession.createDataFrame(counted.collect(), counted.schema)
 
 
 def _write_by_label(orders: DataFrame, path: str, label_rows: DataFrame | None, rows_per_file: int) -> int:

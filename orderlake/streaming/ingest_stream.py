@@ -98,7 +98,7 @@ class StreamOutputs:
 
 
 @contextmanager
-def _stream_partitions(spark: SparkSession, partitions: int | None):
+def stream_partitions(spark: SparkSession, partitions: int | None):
     """Start a stream with ``partitions`` shuffle partitions.
 
     A streaming query runs on a clone of the session taken at start, and a
@@ -190,7 +190,7 @@ def start_ingest_stream(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    with _stream_partitions(spark, partitions):
+    with stream_partitions(spark, partitions):
         query = writer.start()
     return query, outputs
 
@@ -214,5 +214,5 @@ def start_dedupe_stream(
     writer = requests.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if available_now:
         writer = writer.trigger(availableNow=True)
-    with _stream_partitions(spark, partitions):
+    with stream_partitions(spark, partitions):
         return writer.start(out_dir)
