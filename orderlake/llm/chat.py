@@ -61,15 +61,17 @@ def format_conversations(rows: DataFrame, template: ChatTemplate = ChatTemplate(
     of order are formatted all the same. Turns go by ``turn``, null first, then
     by role and text. Null roles and texts are empty; a null ``conv_id`` is one
     conversation. A conversation's segments stay together and in order within
-    one partition. It is read as a stream, however many turns it has.
+    one partition. It is read as a stream, however many turns it has. No rows
+    give no segments.
     """
-    schema = "conv_id long, turn_no long, segment int, text string, loss boolean, in_order boolean"
+    # ids travel as text: pandas would turn long ones beside a null into rounded numbers
+    schema = "conv_id string, turn_no long, segment int, text string, loss boolean, in_order boolean"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state, at = object(), None, 0
         for batch in batches:
             out = []
-            for conv_id, role, text in zip(batch["conv_id"].astype(object).where(batch["conv_id"].notna(), None), batch["role"], batch["text"]):
+            for conv_id, role, text in zip(batch["conv_id"], batch["role"], batch["text"]):
                 if conv_id != current:
                     current, state, at = conv_id, None, 0
                 in_order = role in template.follows.get(state, ())
@@ -79,11 +81,12 @@ def format_conversations(rows: DataFrame, template: ChatTemplate = ChatTemplate(
 
     text = lambda name: F.coalesce(F.col(name), F.lit("")).alias(name)
     return (
-        rows.select("conv_id", "turn", text("role"), text("text"))
+        rows.select(F.col("conv_id").cast("string").alias("conv_id"), "turn", text("role"), text("text"))
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "turn", "role", "text")
         .drop("turn")
         .mapInPandas(run, schema)
+        .withColumn("conv_id", F.col("conv_id").cast("long"))
     )
 
 
@@ -95,14 +98,13 @@ def read_back(segments: DataFrame) -> DataFrame:
     under the loss mask, ``formatted_chars`` and ``valid`` (all turns in order).
     """
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "valid"]
-    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, valid boolean"
+    schema = "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, valid boolean"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         started, current = False, None
         for batch in batches:
             done = []
-            ids = batch["conv_id"].astype(object).where(batch["conv_id"].notna(), None)
-            for conv_id, segment, text, loss, in_order in zip(ids, batch["segment"], batch["text"], batch["loss"], batch["in_order"]):
+            for conv_id, segment, text, loss, in_order in zip(batch["conv_id"], batch["segment"], batch["text"], batch["loss"], batch["in_order"]):
                 if not started or conv_id != current:
                     if started:
                         done.append((current, n, turns.hexdigest(), learned, lost.hexdigest(), chars, valid))
@@ -119,4 +121,5 @@ def read_back(segments: DataFrame) -> DataFrame:
         if started:
             yield pd.DataFrame([(current, n, turns.hexdigest(), learned, lost.hexdigest(), chars, valid)], columns=names)
 
-    return segments.mapInPandas(run, schema)
+    as_text = segments.withColumn("conv_id", F.col("conv_id").cast("string"))
+    return as_text.mapInPandas(run, schema).withColumn("conv_id", F.col("conv_id").cast("long"))

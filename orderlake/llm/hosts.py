@@ -100,16 +100,16 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], ratio: float = 1.
     these names are replaced.
     """
     host, path = host_and_path(F.col(url))
-    own = [c for c in pages.columns if c not in ("host", "path", "rule", "ruled", "verdict")]
-    placed = pages.select(*own, host.alias("host"), path.alias("path"))
-    ruled = apply_rules(placed.select("host", "path", *[c for c in own if c != html]), rules)
+    own = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict", html)]
+    placed = pages.select(F.struct(*own).alias("row"), F.col(html).alias("html"), host.alias("host"), path.alias("path"))
+    ruled = apply_rules(placed.drop("html"), rules)
     most = lambda verdict: F.when(2 * F.count(F.when(F.col("ruled") == verdict, 1)) > F.count("*"), 1.0).otherwise(0.0)
     marked = stage(ruled.where("host != ''").groupBy("host").agg(most("allow").alias("t"), most("block").alias("b")), "host-marks")
     total = marked.agg(F.sum("t").alias("ts"), F.sum("b").alias("bs"))
     each = lambda part, whole: F.coalesce(F.try_divide(part, whole), F.lit(0.0))
     seeds = marked.join(F.broadcast(total)).select("host", each(F.col("t"), F.col("ts")).alias("trusted"), each(F.col("b"), F.col("bs")).alias("blocked"))
-    hosts = spread_trust(seeds, host_links(placed, html)).select("host", (F.col("distrust") > ratio * F.col("trust")).alias("bad"))
+    hosts = spread_trust(seeds, host_links(placed)).select("host", (F.col("distrust") > ratio * F.col("trust")).alias("bad"))
     learned = F.when(F.col("bad"), "block").otherwise("allow")
     return ruled.join(hosts, "host", "left").select(
-        *[c for c in own if c != html], "host", "path", "rule", F.coalesce("ruled", learned).alias("verdict")
+        "row.*", "host", "path", "rule", F.coalesce("ruled", learned).alias("verdict")
     )

@@ -105,13 +105,15 @@ def mix_sources(
     ``target``; columns of these names are replaced. Only sums by set of sources
     reach the driver: the sets must be few enough to list there. Whether a row
     is taken once more than others depends on ``seed`` and its ``identity``
-    columns, never on the order of rows; equal rows are treated alike.
+    columns, never on the order of rows; equal rows are treated alike. A row
+    whose list is empty or null belongs to the null source. No rows give none.
     """
     spark, own = docs.sparkSession, [c for c in docs.columns if c not in ("size", "copies", "source_size", "target")]
+    listed_sources = F.when(F.size(sources) > 0, sources).otherwise(F.array(F.lit(None).cast("string")))
     rows = docs.select(
         *own,
         size.cast("long").alias("size"),
-        F.to_json(sources).alias("_pattern"),
+        F.to_json(listed_sources).alias("_pattern"),
         F.xxhash64(F.lit(seed), *identity).alias("_draw"),
     )
     drawn = stage(rows.select("_pattern", "size", "_draw", F.shiftright("_draw", 52).alias("_bucket")), "draws")

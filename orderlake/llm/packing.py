@@ -83,7 +83,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, **search) -> DataFrame:
     firsts = by_part.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     within = Window.partitionBy("length", "part").orderBy("doc_id", "piece")
     ranked = (
-        pieces.withColumn("part", part)
+        pieces.select(F.struct("*").alias("row"), "doc_id", "piece", "length", part.alias("part"))
         .join(firsts, ["length", "part"])
         .withColumn("rank", F.col("before") + F.row_number().over(within) - 1)
     )
@@ -100,4 +100,4 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, **search) -> DataFrame:
             out[mine, 1] = offset[at]
         return pd.DataFrame(out, columns=["sequence_id", "offset"])
 
-    return ranked.withColumn("place", place("length", "rank")).select(*pieces.columns, "place.sequence_id", "place.offset")
+    return ranked.withColumn("place", place("length", "rank")).select(*(f"row.{c}" for c in pieces.columns if c not in ("sequence_id", "offset")), "place.*")

@@ -209,6 +209,6 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = 200, whole_ch
 
     data = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
     own = [c for c in docs.columns if c not in ("n_bytes", "n_removed", "n_spans", "kept")]
-    texts = docs.select(*own, data.alias("bytes"), F.unhex(F.md5(data)).alias("text_id"))
+    texts = docs.select(F.struct(*own).alias("row"), data.alias("bytes"), F.unhex(F.md5(data)).alias("text_id"))
     spans = repeated_spans(texts, length).groupBy("text_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return texts.join(spans, "text_id", "left").select(*own, cut("bytes", "spans").alias("_cut")).select(*own, "_cut.*")
+    return texts.join(spans, "text_id", "left").select("row", cut("bytes", "spans").alias("cut")).select("row.*", "cut.*")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ _PIECE = [
     StructField("length", LongType()),
     StructField("ids_crc32", LongType()),
 ]
+_BLANKS = 10_000  # so much white space in a row that the fast encoder may fail on it
+_LONG_BLANKS = re.compile(rf"\s{{{_BLANKS}}}")
 _FLUSH = 1 << 18  # ids that a task holds before it passes them on
 
 
@@ -29,8 +33,8 @@ def load_encoder(definition: str) -> Callable[[str], np.ndarray]:
     """A function from text to ids for the JSON ``definition`` of a tokenizer.
 
     Strings of special tokens in a text are ordinary text. Plain byte-level BPE
-    is run by ``tiktoken``, which gives the same ids several times faster;
-    everything else by ``tokenizers``.
+    is run by ``tiktoken``, which gives the same ids several times faster, but fails
+    on very long white space; everything else by ``tokenizers``.
     """
     parts = json.loads(definition)
     model, split = parts["model"], parts.get("pre_tokenizer") or {}
@@ -52,8 +56,18 @@ def load_encoder(definition: str) -> Callable[[str], np.ndarray]:
         special = {t["content"] for t in parts.get("added_tokens", [])}
         ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in special}
         encoding = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL, mergeable_ranks=ranks, special_tokens={})
-        return lambda text: encoding.encode_to_numpy(text, disallowed_special=())
+        exact = cache(lambda: _load_exact(definition))
 
+        def encode(text: str) -> np.ndarray:
+            if len(text) > _BLANKS and _LONG_BLANKS.search(text):
+                return exact()(text)
+            return encoding.encode_to_numpy(text, disallowed_special=())
+
+        return encode
+    return _load_exact(definition)
+
+
+def _load_exact(definition: str) -> Callable[[str], np.ndarray]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)

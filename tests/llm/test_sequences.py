@@ -17,7 +17,7 @@ from orderlake.llm.mixing import min_cost_flow, mix_sources, share_out
 from orderlake.llm.neighbours import nearest_neighbours
 from orderlake.llm.packing import pack_pieces
 from orderlake.llm.suffixes import suffix_array
-from orderlake.llm.tokens import cut_pieces
+from orderlake.llm.tokens import cut_pieces, load_encoder
 from orderlake.llm.words import count_words
 
 
@@ -62,6 +62,15 @@ def test_pieces_have_the_tokenizer_s_ids_and_are_packed_without_gaps(spark):
     assert len(sequences) <= -(-sum(r["length"] for r in packed) // 256) + 1
 
 
+def test_very_long_white_space_is_tokenized():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        encode = load_encoder(file.read())
+    tokenizer = Tokenizer.from_file(path)
+    for text in ("a" + " " * 2_000_000 + "b", "a" + "\n" * 2_000_000):
+        assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_crossover_keeps_every_item():
     rng = random.Random(1)
     counts = {rng.randint(1, 99): rng.randint(1, 50) for _ in range(40)}
