@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.ids import ZERO_GUID
-from orderlake.operators import documents, ingest, lookup, nesting, prices, quality, reports, totals, unreadable
+from orderlake.operators import documents, ingest, lookup, nesting, prices, quality, reach, reports, totals, unreadable
 from orderlake.plans import jobs, rebuild
 from orderlake.plans.saved_queries import run_query
 from orderlake.schema import ORDER_COLUMNS, ORDER_REQUEST, camel_case, pascal_case
@@ -240,6 +240,14 @@ def customer_directory(spark: SparkSession, base: str) -> DataFrame:
     return reports.customer_directory(_t(spark, base, "order_headers"), _t(spark, base, "stored_orders"))
 
 
+def trailing_customer_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Customers, orders and the middle total of the past weeks per day, from summaries stored by table."""
+    folder = new_run_dir(spark, "reach")
+    for table in ("order_headers", "stored_orders"):
+        reach.add_batch(_t(spark, base, table), folder, table)
+    return reach.trailing_reach(reach.read_summaries(spark, folder))
+
+
 def dishes_ordered_together(spark: SparkSession, base: str) -> DataFrame:
     """How often each two dishes are in one order."""
     return reports.dishes_ordered_together(_t(spark, base, "order_lines"), _t(spark, base, "stored_orders"))
