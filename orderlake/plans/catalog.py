@@ -19,7 +19,7 @@ from orderlake.schema import ORDER_COLUMNS, ORDER_REQUEST, camel_case, pascal_ca
 from orderlake.session import is_folder, new_run_dir, path_exists
 from orderlake.sources.store import OrderStore
 from orderlake.sources.tables import read_table, table_path
-from orderlake.streaming import ingest_stream, result_stream
+from orderlake.streaming import ingest_stream, result_stream, session_stream
 
 # Names of the stored queries recorded with each result: the order list,
 # and the two calls that return a single order.
@@ -487,6 +487,17 @@ def stream_dedupe_requests(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(ORDER_REQUEST).parquet(f"{run_dir}/out")
 
 
+def stream_order_sessions(spark: SparkSession, base: str, gap_minutes: int = 15) -> DataFrame:
+    """Requests that one customer sends in quick succession, put together by a stream."""
+    run_dir = new_run_dir(spark, "stream_sessions")
+    source, glob = _landed(spark, base)
+    out, state, partitions = f"{run_dir}/out", f"{run_dir}/checkpoint", ingest_stream.default_stream_partitions(spark)
+    session_stream.start_request_times(spark, source, out, state, glob=glob, partitions=partitions).awaitTermination()
+    query, outputs = session_stream.start_session_stream(spark, out, state, gap_minutes, partitions=partitions)
+    query.awaitTermination()
+    return outputs.sessions()
+
+
 def run_saved_query(spark: SparkSession, base: str, name: str = "get_orders", params: dict | None = None) -> DataFrame:
     """A saved query over the order tables (by default the order list)."""
     tables = {t: _t(spark, base, t) for t in ("stored_orders", "order_headers", "order_lines", "menu_products")}
