@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import json_values as jv
+from orderlake.session import setting
 
 _DAY = r"^\d{4}-\d{2}-\d{2}\z"
 
@@ -76,7 +77,8 @@ def undecodable_results(results: DataFrame, lists: tuple[str, ...], objects: tup
     """Results that cannot be read, with the first reason that applies.
 
     ``results`` come from :func:`documents.reassemble`. Reasons: ``incomplete``,
-    ``malformed_json`` (not exactly one JSON value, or a key twice in an object),
+    ``malformed_json`` (not exactly one JSON value; whether a key may stand twice
+    in an object is up to the session, see :func:`quarantine_results`),
     ``bad_value``, ``missing_lines`` and ``null_line``. Procedures in ``lists``
     must return a list of orders, those in ``objects`` one order; results of
     others are only checked for the first two reasons. An empty document is sound.
@@ -100,3 +102,16 @@ def undecodable_results(results: DataFrame, lists: tuple[str, ...], objects: tup
     )
     checked = parsed.withColumn("_faults", faults).withColumn("reason", reason)
     return checked.where(F.col("reason").isNotNull()).select("result_id", "procedure_name", "reason", "document")
+
+
+def quarantine_results(results: DataFrame, lists: tuple[str, ...], objects: tuple[str, ...], path: str) -> DataFrame:
+    """Write the :func:`undecodable_results` to ``path`` and read them back.
+
+    Of a key that stands twice in an object the last value counts, as it does
+    for the service's reader.
+    """
+    spark = results.sparkSession
+    with setting(spark, "spark.sql.variant.allowDuplicateKeys", "true"):
+        faulty = undecodable_results(results, lists, objects)
+        faulty.write.parquet(path)
+    return spark.read.schema(faulty.schema).parquet(path)

@@ -308,9 +308,7 @@ def decode_order_objects(spark: SparkSession, base: str) -> DataFrame:
 def undecodable_results(spark: SparkSession, base: str) -> DataFrame:
     """Results that the strict reader fails on, written to a quarantine table with the reason."""
     out = new_run_dir(spark, "unreadable") + "/quarantine"
-    faulty = unreadable.undecodable_results(reassemble_results(spark, base), (LIST_PROCEDURE,), OBJECT_PROCEDURES)
-    faulty.write.parquet(out)
-    return spark.read.schema(faulty.schema).parquet(out)
+    return unreadable.quarantine_results(reassemble_results(spark, base), (LIST_PROCEDURE,), OBJECT_PROCEDURES, out)
 
 
 def results_to_flat_lines(spark: SparkSession, base: str) -> DataFrame:

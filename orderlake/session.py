@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -87,3 +88,14 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is an existing folder, on any Hadoop file system."""
     fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str):
+    """Plan and run what is inside with a session setting, then restore it."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

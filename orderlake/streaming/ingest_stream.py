@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from orderlake.operators.ingest import run_time
 from orderlake.plans.jobs import QUARANTINE_COLUMNS, REQUEST_COLUMNS, classify_for_store
 from orderlake.schema import ORDER, ORDER_COLUMNS, ORDER_REQUEST
-from orderlake.session import path_exists
+from orderlake.session import path_exists, setting
 from orderlake.sources.store import OrderStore
 from orderlake.time import utc_date
 
@@ -108,13 +108,8 @@ def stream_partitions(spark: SparkSession, partitions: int | None):
     if not partitions:
         yield
         return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(int(partitions)))
-    try:
+    with setting(spark, "spark.sql.shuffle.partitions", str(int(partitions))):
         yield
-    finally:
-        spark.conf.set(key, before)
 
 
 def default_stream_partitions(spark: SparkSession) -> int:

@@ -84,9 +84,13 @@ class SessionOutputs:
     def sessions(self) -> DataFrame:
         """All sessions, as if every request had landed in time.
 
-        Only customers with requests set aside are looked at again.
+        Only customers with requests set aside are looked at again, and those of whom
+        a late request opened a session close to one passed on before.
         """
-        again = self.set_aside().select("phone").distinct()
+        earlier = Window.partitionBy("phone").orderBy("first_received_at", "last_received_at").rowsBetween(Window.unboundedPreceding, -1)
+        reach = F.max("last_received_at").over(earlier) + F.expr(f"interval {int(self.gap_minutes)} minutes")
+        close = self.passed_on().withColumn("reach", reach).where("first_received_at <= reach")
+        again = self.set_aside().select("phone").unionByName(close.select("phone")).distinct()
         redone = order_sessions(self.sent().join(again, "phone", "left_semi"), self.gap_minutes)
         return self.passed_on().join(again, "phone", "left_anti").unionByName(redone)
 

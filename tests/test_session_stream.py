@@ -43,6 +43,8 @@ def test_sessions_run_over_days(spark):
 def test_late_requests_are_merged_in_after_a_restart(spark, tmp_dir):
     # minutes of arrival by landing; orders made up for the test
     landings = [[("1", 0), ("1", 10), ("2", 5)], [("3", 60), ("1", 40)], [("1", 25), ("3", 75)], [("2", 300)], [("2", 4), ("3", 91)]]
+    # the last request of 4 comes when its session is over, yet early enough to open one of its own
+    landings += [[("4", 310)], [("2", 326)], [("4", 320)], [("2", 500)]]
     sent, request = [], 0
     for landing in landings:
         rows = []
@@ -57,6 +59,7 @@ def test_late_requests_are_merged_in_after_a_restart(spark, tmp_dir):
         query, outputs = start_session_stream(spark, f"{tmp_dir}/out", f"{tmp_dir}/state", partitions=2)
         query.awaitTermination()
         assert _rows(outputs.sessions()) == _expected(sent, 15)
+    assert outputs.passed_on().where("phone = '4'").count() == 2
     passed = [i for r in outputs.passed_on().collect() for i in r["request_ids"]]
     assert len(passed) == len(set(passed)) > 0
     assert {r["request_id"] for r in outputs.set_aside().collect()} == {s[0] for s in sent} - set(passed)

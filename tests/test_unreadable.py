@@ -6,7 +6,7 @@ import json
 import pytest
 
 from orderlake.operators.reports import resubmitted_orders
-from orderlake.operators.unreadable import undecodable_results
+from orderlake.operators.unreadable import quarantine_results, undecodable_results
 
 ID = "0a0a0a0a-1111-4222-8333-0b0b0b0b0b0b"
 
@@ -74,6 +74,15 @@ def test_first_reason_of_unreadable_results(spark):
     assert [(text, found.get(i)) for i, (_, text, _) in enumerate(cases)] == [(text, reason) for _, text, reason in cases]
 
 
+def test_the_last_of_repeated_keys_counts(spark, tmp_dir):
+    whole = json.dumps(order())
+    cases = [('{"Id":1,' + whole[1:], None), (whole[:-1] + ',"Id":1}', "bad_value"), (whole + whole, "malformed_json"), ('{"a":1,"a"}', "malformed_json")]
+    rows = [(i, "one", text, True) for i, (text, _) in enumerate(cases)]
+    results = spark.createDataFrame(rows, "result_id long, procedure_name string, document string, complete boolean")
+    found = {r["result_id"]: r["reason"] for r in quarantine_results(results, (), ("one",), f"{tmp_dir}/out").collect()}
+    assert [found.get(i) for i in range(len(cases))] == [reason for _, reason in cases]
+
+
 @pytest.mark.parametrize("minutes", [1, 10])
 def test_resubmitted_orders_match_all_pairs(spark, minutes):
     start = dt.datetime(2026, 5, 1)
