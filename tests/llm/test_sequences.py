@@ -124,7 +124,7 @@ def test_neighbours_reach_the_promised_recall(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     rows += [(5000, None), (5001, [0.0] * 24), (5002, [float("nan")] * 24), (5003, [None] * 24), (5004, [1.0]), (None, [1.0] * 24)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    found = nearest_neighbours(table, table.where("vec_id % 100 = 10 or vec_id >= 5000"), shard_rows=1000, least=300).collect()
+    found = nearest_neighbours(table, table.where("vec_id % 100 = 10 or vec_id >= 5000"), shard_rows=1000).collect()
     hits = 0
     asked = range(10, 3000, 100)
     for q in asked:
@@ -136,8 +136,11 @@ def test_neighbours_reach_the_promised_recall(spark):
         hits += len({r["vec_id"] for r in mine} & set(best))
         if q == 10:
             assert [r["vec_id"] for r in mine] == list(range(11, 21))
-    assert hits >= 0.8 * 10 * len(asked)  # unclustered vectors, the hardest case
+    assert hits >= 0.9 * 10 * len(asked)  # unclustered vectors, the hardest case
     assert {r["query_id"] for r in found} == set(asked)
+    few = nearest_neighbours(table.where("vec_id < 6"), table.where("vec_id = 1")).collect()
+    assert sorted(r["vec_id"] for r in few) == [0, 2, 3, 4, 5]
+    assert nearest_neighbours(table.limit(0), table).count() == nearest_neighbours(table, table.limit(0)).count() == 0
 
 
 def test_formatted_chats_read_back(spark):
