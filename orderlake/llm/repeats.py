@@ -96,7 +96,8 @@ def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
                 # a text that goes round in circles has one anchor many times in a row: one row stands for them all
                 at = np.append(0, np.flatnonzero((keys[1:] != keys[:-1]) | (variants[1:] != variants[:-1])) + 1)
                 ends = np.append(at[1:], len(keys))
-                found.append((np.full(len(at), text_id, dtype=object), keys[at], variants[at], first[at], last[at], last[ends - 1], ends - at))
+                ids = np.array([text_id] * len(at), dtype=object)  # np.full would drop zero bytes at an id's end
+                found.append((ids, keys[at], variants[at], first[at], last[at], last[ends - 1], ends - at))
             if found:
                 names = ["text_id", "anchor", "variant", "first", "last", "until", "n"]
                 yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*found)))))

@@ -88,6 +88,15 @@ def test_repeats_match_brute_force(docs, texts):
     assert Counter((r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in found) == Counter(map(expected, data))
 
 
+def test_repeats_are_found_in_texts_whose_hash_ends_in_a_zero_byte(spark):
+    shared = " ".join(f"word{i}" for i in range(50))
+    texts = (f"made-up text {i} {shared}" for i in range(10_000))
+    ends_in_zero = [t for t in texts if hashlib.md5(t.encode()).digest()[-1] == 0][:2]
+    rows = [(i, t, None, "s") for i, t in enumerate(ends_in_zero)]
+    found = cut_repeats(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()
+    assert [bytes(r["kept"]).decode() for r in found] == [t.removesuffix(f" {shared}") for t in ends_in_zero]
+
+
 def test_statistics_match_brute_force(docs, texts):
     def expected(text):
         text = text or ""
