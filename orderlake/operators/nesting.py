@@ -61,21 +61,20 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def lines_by_order(lines: DataFrame, products: DataFrame | None = None) -> DataFrame:
     """Distinct lines grouped by lower-case order id, in line order.
 
-    One shuffle: ``collect_set`` drops exact repeats map-side before the
-    exchange, and the result comes out hash-partitioned by ``_ok`` so a
-    following join on that key shuffles only the other side. Elements are
-    sorted by line_no, then line id, price, quantity, product_id.
+    One shuffle, of the flat lines: products are added after it, and the
+    result comes out hash-partitioned by ``_ok`` so a following join on that
+    key shuffles only the other side. Elements are sorted by line_no, then
+    line id, price, quantity, product_id.
     Returns ``_ok`` and ``_lines`` (array of the flat fields, plus
     ``_product`` when ``products`` is given).
     """
-    src = lines.select(*FLAT_LINE_COLUMNS, F.col("product_id").isNull().alias("_no_product"))
+    flat = lines.select(*FLAT_LINE_COLUMNS, F.col("product_id").isNull().alias("_no_product"))
+    src = flat.withColumn("_ok", id_key("order_id")).repartition("_ok")
     fields = list(_LINE_FIELDS)
     if products is not None:
         src = with_products(src, products)
         fields.append("_product")
-    return src.groupBy(id_key("order_id").alias("_ok")).agg(
-        F.array_sort(F.collect_set(F.struct(*fields))).alias("_lines")
-    )
+    return src.groupBy("_ok").agg(F.array_sort(F.collect_set(F.struct(*fields))).alias("_lines"))
 
 
 def nest_orders(

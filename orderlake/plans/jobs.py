@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.ids import id_key
 from orderlake.operators.documents import decode_objects, export_json, reassemble
 from orderlake.operators.ingest import apply_defaults, classify_requests, dedupe_requests, resolve_duplicates
+from orderlake.operators.joins import bounded_broadcast
 from orderlake.operators.nesting import distinct_products, flatten_headers, flatten_lines, nest_orders
 from orderlake.operators.quality import dedupe_order_lines
 from orderlake.schema import ORDER_COLUMNS, STORED_ORDER, camel_case
@@ -132,13 +133,15 @@ def migrate_flat_to_store(
 
     Orders already stored in other batches (ignoring case) are skipped; a
     rerun replaces its own partitions (dynamic overwrite), so it never
-    duplicates rows.
+    duplicates rows. Stored orders are marked on the headers, so that whole
+    orders are shuffled only once, for the write.
     """
-    labels = headers.select("batch_id").distinct()
-    elsewhere = store.read_outside(labels).select(id_key("id").alias("_sk"))
+    labels = bounded_broadcast(headers.select("batch_id").distinct())
+    elsewhere = store.read_outside(labels).select(id_key("id").alias("_sk")).distinct().withColumn("_stored", F.lit(True))
+    marked = headers.join(elsewhere, id_key("id") == F.col("_sk"), "left").drop("_sk")
     orphans = Observation("migrate_orphan_lines")
-    nested = nest_orders(headers, lines, products, orphans=orphans)
-    fresh = nested.join(elsewhere, id_key("id") == F.col("_sk"), "left_anti").select(*STORED_ORDER.fieldNames())
+    nested = nest_orders(marked, lines, products, orphans=orphans)
+    fresh = nested.where(F.col("_stored").isNull()).select(*STORED_ORDER.fieldNames())
     rows = store.write_batches(fresh, label_rows=headers.groupBy("batch_id").count())
     dropped = int(orphans.get.get("orphan_lines", 0))
     written = (

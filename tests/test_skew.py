@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from orderlake.operators.nesting import lines_by_order
 from orderlake.plans import catalog
 from orderlake.plans.oracle import ORACLE_SQL
 from orderlake.schema import FLAT_LINE, ORDER_HEADER_EXPORT, PRODUCT
@@ -51,3 +52,10 @@ def test_skewed_tables_match_reference_sql(spark, skewed, name):
     assert df.columns == cols
     got = spark_rows(df)
     assert got == expected, diff(got, expected)
+
+
+def test_lines_are_shuffled_before_products_are_added(spark, skewed):
+    lines, products = (spark.read.parquet(f"{skewed}/{t}.parquet") for t in ("order_lines", "menu_products"))
+    plan = lines_by_order(lines, products)._jdf.queryExecution().executedPlan().toString()  # the last step comes first
+    assert plan.count("Exchange hashpartitioning(_ok") == 1
+    assert plan.index("BroadcastHashJoin") < plan.index("Exchange hashpartitioning(_ok")
