@@ -22,7 +22,7 @@ from orderlake.llm.suffixes import suffix_array
 from orderlake.sources.staging import stage
 
 _SYMBOLS = np.random.default_rng(16).integers(0, 2**64, size=256, dtype=np.uint64)
-_SHARD = 1 << 21  # bytes of windows that are sorted together; one anchor's windows always are
+_SHARD = 1 << 19  # bytes of windows that are sorted together; one anchor's windows always are
 
 
 def _anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

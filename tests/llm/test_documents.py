@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
@@ -10,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from orderlake.llm import licences
+from orderlake.llm import licences, repeats
 from orderlake.llm.language import identify_languages, train_language_model
 from orderlake.llm.licences import NOTICES, find_licences
 from orderlake.llm.quality import judge_quality, learn_rules, text_statistics
@@ -97,6 +98,16 @@ def test_repeats_are_found_in_texts_whose_hash_ends_in_a_zero_byte(spark):
     assert [bytes(r["kept"]).decode() for r in found] == [t.removesuffix(f" {shared}") for t in ends_in_zero]
 
 
+def test_one_shard_of_windows_is_sorted_in_little_memory():
+    rnd = random.Random(7)
+    windows = [rnd.randbytes(300) for _ in range(repeats._SHARD // 300)]
+    tracemalloc.start()
+    repeats._repeated_starts(windows, 200)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
+
+
 def test_statistics_match_brute_force(docs, texts):
     def expected(text):
         text = text or ""
