@@ -191,5 +191,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
         for batch in batches:
             yield pd.DataFrame(map(judge.predict, batch), columns=["lang", "score"])
 
-    found = docs.withColumn("lang_pred", predict(F.col(text)))
+    # taken for nondeterministic, a text is judged once even where a filter and later columns both use the result
+    found = docs.withColumn("lang_pred", predict.asNondeterministic()(F.col(text)))
     return found.withColumn("score", F.col("lang_pred.score")).withColumn("lang_pred", F.col("lang_pred.lang"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 import json
 from collections import defaultdict, deque
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -132,7 +134,9 @@ def mix_sources(
         base = min(most, int(times + 1e-9))
         plan.append((pattern, base, (times - base) * n, sizes[names[0]], float(targets[names[0]])))
     schema = "_pattern string, _base int, _rest double, source_size long, target double"
-    plan = F.broadcast(spark.createDataFrame(plan, schema))
+    # Spark reads an Arrow table without Python workers, which would stay in the executors' memory
+    columns = pd.DataFrame(plan, columns=["_pattern", "_base", "_rest", "source_size", "target"])
+    plan = F.broadcast(spark.createDataFrame(pa.Table.from_pandas(columns), schema))
 
     # the draw up to which each pattern's rows are taken once more: first its bucket, then the row in it
     so_far = Window.partitionBy("_pattern").orderBy("_bucket")

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +42,8 @@ def pack_sizes(
                 yield pd.DataFrame(rows, columns=["island", "state"])
 
         schema = "island int, state binary"
-        rows = spark.createDataFrame([(i, bytearray(pickle.dumps(p))) for i, p in enumerate(populations)], schema)
+        states = pa.table({"island": list(range(islands)), "state": [pickle.dumps(p) for p in populations]})
+        rows = spark.createDataFrame(states, schema)
         done = rows.repartition(islands, "island").mapInPandas(live, schema).collect()
         populations = [pickle.loads(r["state"]) for r in sorted(done)]
         best = min((p[0] for p in populations), key=lambda b: cost(b, capacity))

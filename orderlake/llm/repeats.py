@@ -212,4 +212,6 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = 200, whole_ch
     own = [c for c in docs.columns if c not in ("n_bytes", "n_removed", "n_spans", "kept")]
     texts = docs.select(F.struct(*own).alias("row"), data.alias("bytes"), F.unhex(F.md5(data)).alias("text_id"))
     spans = repeated_spans(texts, length).groupBy("text_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return texts.join(spans, "text_id", "left").select("row", cut("bytes", "spans").alias("cut")).select("row.*", "cut.*")
+    # taken for nondeterministic, a text is cut once even where a filter and later columns both use the result
+    once = cut.asNondeterministic()
+    return texts.join(spans, "text_id", "left").select("row", once("bytes", "spans").alias("cut")).select("row.*", "cut.*")

@@ -2,7 +2,9 @@
 
 import hashlib
 
-from corpus_pipeline import keep_one_of_each_group, remove_repeated_passages
+import pytest
+
+from corpus_pipeline import keep_known_languages, keep_one_of_each_group, remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -21,3 +23,11 @@ def test_replacement_characters_of_a_text_stay(spark):
     found = {r["doc_id"]: (r["text"], r["n_chars"]) for r in remove_repeated_passages(spark, docs, "").collect()}
     left = ["clean \ufffd text", "one \ufffd é end", "two è stop"]
     assert found == {i: (text, len(text)) for i, text in enumerate(left)}
+
+
+@pytest.mark.parametrize("apply", [keep_known_languages, remove_repeated_passages])
+def test_each_text_goes_through_python_once(spark, apply):
+    docs = spark.createDataFrame([(i, f"the sea is calm on day {i}", "en", "s", 24) for i in range(4)], SCHEMA)
+    result = apply(spark, docs, "")
+    assert result._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert result.count() == 4
